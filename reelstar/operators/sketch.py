@@ -1,0 +1,45 @@
+"""Approximate aggregates with bounded memory.
+
+``frequent_items`` keeps a Misra-Gries summary of at most ``capacity`` keys
+per task. Summaries are mergeable: the sum of per-task summaries
+underestimates each key's count by at most N / (capacity + 1), N being the row
+count, so the heaviest keys are found without holding every key anywhere.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_items(df: DataFrame, key: str, k: int, capacity: int = 2000) -> DataFrame:
+    """The ``k`` most frequent values of ``key`` with count estimates.
+
+    Each task folds its Arrow batches into one summary of at most ``capacity``
+    keys; the summaries (at most ``capacity`` rows per task) are summed by key
+    and the top ``k`` taken. Each estimate is within N / (capacity + 1) below
+    the true count.
+    """
+    key_type = df.schema[key].dataType.simpleString()
+
+    # Defined inside so the task function carries its helper with it and the
+    # executors need nothing of this package installed.
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def misra_gries(counts: pd.Series) -> pd.Series:
+            if len(counts) <= capacity:
+                return counts
+            cut = counts.nlargest(capacity + 1).iloc[-1]
+            return (counts[counts > cut] - cut).nlargest(capacity)
+
+        summary = pd.Series(dtype="int64")
+        for b in batches:
+            counts = b[key].dropna().value_counts()
+            summary = misra_gries(summary.add(counts, fill_value=0).astype("int64"))
+        yield pd.DataFrame({key: summary.index.to_numpy(), "count_estimate": summary.to_numpy(dtype="int64")})
+
+    partial = df.select(key).mapInPandas(summarize, f"{key} {key_type}, count_estimate bigint")
+    merged = partial.groupBy(key).agg(F.sum("count_estimate").alias("count_estimate"))
+    return merged.orderBy(F.col("count_estimate").desc(), F.col(key).asc()).limit(k)
