@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from reelstar.functions import derive
 from reelstar.plans.star import Star
+from reelstar.plans import staging
+from reelstar.plans import star as star_plan
 
 OVERVIEW_COLUMNS = (
     "movie_id", "title", "original_lang", "overview", "release_date",
@@ -26,6 +28,128 @@ OVERVIEW_COLUMNS = (
     "run_time", "high_budget", "prod_company", "prod_country",
 )
 
+# DuckDB: one row per rated movie and director name with attributes and mean rating.
+MOVIE_OVERVIEW_SQL = f"""
+SELECT f.movie_id, m.title, m.original_lang, m.overview, d.release_date,
+       d.is_christmas, d.is_new_year, d.is_summer, d.is_spring, d.is_thanksgiving,
+       d.is_halloween, d.is_valentines, g.age_limit, g.genre1, g.genre2, g.genre3,
+       k.keyword1, k.keyword2, k.keyword3, p.name AS director_name, f.avg_rating,
+       f.run_time, f.high_budget, f.prod_company, f.prod_country
+FROM (SELECT movie_id, avg(rating_value) AS avg_rating, max(run_time) AS run_time,
+             bool_or(high_budget) AS high_budget, max(prod_company) AS prod_company,
+             max(prod_country) AS prod_country
+      FROM ({star_plan.FACT_ROWS_SQL}) GROUP BY movie_id) f
+LEFT JOIN ({star_plan.DIM_MOVIE_SQL}) m ON m.id = f.movie_id
+LEFT JOIN ({star_plan.DIM_DATE_SQL}) d ON d.id = f.movie_id
+LEFT JOIN ({star_plan.DIM_GENRE_SQL}) g ON g.id = f.movie_id
+LEFT JOIN ({star_plan.DIM_KEYWORD_SQL}) k ON k.id = f.movie_id
+LEFT JOIN (SELECT DISTINCT tmdb_id, name FROM ({staging.STAGE_PEOPLE_SQL}) WHERE role = 'director') p
+       ON p.tmdb_id = f.movie_id
+"""
+
+_RELEASED = (
+    "NULLIF(concat_ws(', ', CASE WHEN is_christmas THEN 'christmas' END, "
+    "CASE WHEN is_new_year THEN 'new_year' END, CASE WHEN is_summer THEN 'summer' END, "
+    "CASE WHEN is_thanksgiving THEN 'thanksgiving' END, CASE WHEN is_halloween THEN 'halloween' END, "
+    "CASE WHEN is_valentines THEN 'valentines' END, CASE WHEN is_spring THEN 'spring' END), '')"
+)
+_SHOWN = {
+    "title": "title", "overview": "overview", "release_date": "release_date", "age_limit": "age_limit",
+    "director": "director_name", "rating": "printf('%.1f', avg_rating)",
+    "genre": "CASE WHEN COALESCE(genre1, genre2, genre3) IS NOT NULL THEN concat_ws(', ', genre1, genre2, genre3) END",
+    "keywords": "CASE WHEN COALESCE(keyword1, keyword2, keyword3) IS NOT NULL THEN concat_ws(', ', keyword1, keyword2, keyword3) END",
+    "released": _RELEASED,
+}
+
+
+def _browse_sql(order: str, columns, where: str = "true") -> str:
+    shown = ", ".join("pos" if c == "pos" else f"{_SHOWN[c]} AS {c}" for c in columns)
+    return f"""
+SELECT {shown} FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY {order}, movie_id, director_name NULLS LAST) AS INTEGER) AS pos
+  FROM ({MOVIE_OVERVIEW_SQL}) WHERE {where})
+WHERE pos <= 50 ORDER BY pos
+"""
+
+
+_ALL = ("pos", "title", "overview", "release_date", "age_limit", "director", "rating", "genre", "keywords", "released")
+_SHORT = ("pos", "title", "director", "rating", "release_date")
+
+# DuckDB: the first 50 overview rows by mean rating, in display form.
+BROWSE_DEFAULT_SQL = _browse_sql("avg_rating DESC NULLS LAST", _ALL)
+
+# DuckDB: browse with the year, rating, age-limit and genre filters on.
+BROWSE_FILTERED_SQL = _browse_sql(
+    "avg_rating DESC NULLS LAST", _ALL,
+    "year(release_date) BETWEEN 1990 AND 2010 AND avg_rating BETWEEN 3.0 AND 4.5 "
+    "AND age_limit IN ('PG', 'PG-13') AND list_has_all([genre1, genre2, genre3], ['Drama'])",
+)
+
+# DuckDB: browse sorted by title.
+BROWSE_BY_TITLE_SQL = _browse_sql("title ASC NULLS LAST", _SHORT)
+
+# DuckDB: browse sorted by release date, newest first.
+BROWSE_NEWEST_SQL = _browse_sql("release_date DESC NULLS LAST", _SHORT)
+
+# DuckDB: browse sorted by mean rating, lowest first.
+BROWSE_LOWEST_RATED_SQL = _browse_sql("avg_rating ASC NULLS LAST", _SHORT)
+
+# DuckDB: distinct director names of the overview.
+OPTION_DIRECTORS_SQL = f"SELECT DISTINCT director_name FROM ({MOVIE_OVERVIEW_SQL}) WHERE director_name IS NOT NULL"
+
+
+def _label_sql(prefix: str, name: str) -> str:
+    return f"""
+SELECT {name}, count(DISTINCT movie_id) AS movies FROM (
+  SELECT movie_id, unnest([{prefix}1, {prefix}2, {prefix}3]) AS {name} FROM ({MOVIE_OVERVIEW_SQL}))
+WHERE {name} IS NOT NULL GROUP BY {name}
+"""
+
+
+# DuckDB: distinct genres with their movie counts.
+OPTION_GENRES_SQL = _label_sql("genre", "genre")
+
+# DuckDB: distinct keywords with their movie counts.
+OPTION_KEYWORDS_SQL = _label_sql("keyword", "keyword")
+
+# DuckDB: distinct age limits with the overview's release-year range.
+OPTION_AGE_LIMITS_YEARS_SQL = f"""
+SELECT DISTINCT age_limit,
+       (SELECT CAST(year(min(release_date)) AS INTEGER) FROM ({MOVIE_OVERVIEW_SQL})) AS min_year,
+       (SELECT CAST(year(max(release_date)) AS INTEGER) FROM ({MOVIE_OVERVIEW_SQL})) AS max_year
+FROM ({MOVIE_OVERVIEW_SQL})
+"""
+
+# DuckDB: released and season labels of the date dimension.
+RELEASED_LABELS_SQL = f"""
+SELECT id, {_RELEASED} AS released,
+       CASE WHEN is_christmas THEN 'Christmas' WHEN is_new_year THEN 'New Year'
+            WHEN is_summer THEN 'Summer' WHEN is_spring THEN 'Spring'
+            WHEN is_thanksgiving THEN 'Thanksgiving' WHEN is_halloween THEN 'Halloween'
+            WHEN is_valentines THEN 'Valentines' ELSE 'Other' END AS season
+FROM ({star_plan.DIM_DATE_SQL})
+"""
+
+_PIECES = f"""
+SELECT tmdb_id AS id,
+       string_split(replace(replace('[' || array_to_string(list_transform(genres, lambda g: chr(39) || g || chr(39)), ', ') || ']',
+                                    '[', ''), ']', ''), ',') AS p
+FROM ({staging.STAGE_MOVIES_SQL})
+"""
+
+# DuckDB: first three pieces of the printed genre list split at commas.
+TEXT_LIST_SPLIT_SQL = f"""
+SELECT id, p[1] AS genre1, p[2] AS genre2,
+       CASE WHEN (SELECT max(len(p)) FROM ({_PIECES})) >= 3 THEN p[3] ELSE COALESCE(p[3], '') END AS genre3
+FROM ({_PIECES})
+"""
+
+# DuckDB: first production company and country of each staged movie.
+FIRST_COMPANY_COUNTRY_SQL = f"""
+SELECT tmdb_id AS id, COALESCE(companies[1], '') AS prod_company, COALESCE(countries[1], '') AS prod_country
+FROM ({staging.STAGE_MOVIES_SQL})
+"""
+
 
 def movie_directors(star) -> DataFrame:
     """Distinct (movie_id, director_name) pairs from the crew bridge."""

@@ -20,6 +20,100 @@ NO_GENRES = "(no genres listed)"
 # later ones the batch merged into it.
 BATCH_START = 1420070400
 
+# DuckDB: document-form genre text and genre count of each catalogue movie.
+GENRE_REDELIMIT_SQL = """
+SELECT movieId, 'Genres: ' || COALESCE(replace(genres, '|', ', '), 'N/A') AS details,
+       CAST(CASE WHEN genres IS NULL THEN 0 ELSE len(string_split(genres, '|')) END AS INTEGER) AS genre_count
+FROM lens_movies
+"""
+
+# DuckDB: one rating document per linked catalogue movie.
+BUILD_RATING_DOCS_SQL = """
+SELECT m.title AS movie, 'Genres: ' || COALESCE(replace(m.genres, '|', ', '), 'N/A') AS details,
+       COALESCE(r.lines, []) AS ratings,
+       'IMDB ID: ' || l.imdbId || ', TMDB ID: ' || COALESCE(CAST(l.tmdbId AS VARCHAR) || '.0', 'nan') AS external_links
+FROM lens_movies m JOIN lens_links l ON l.movieId = m.movieId
+LEFT JOIN (SELECT movieId,
+                  list_sort(list('Rated ' || CAST(rating AS VARCHAR) || ' by user ' || CAST(userId AS VARCHAR)
+                                 || '.0 at ' || CAST("timestamp" AS VARCHAR) || '.0')) AS lines
+           FROM lens_ratings GROUP BY movieId) r ON r.movieId = m.movieId
+"""
+
+# DuckDB: parsing built documents gives back the linked catalogue ratings.
+RATING_DOCS_ROUNDTRIP_SQL = """
+SELECT l.tmdbId AS tmdb_id, r.userId AS user_id, r.rating AS rating,
+       make_timestamp(r."timestamp" * 1000000) AS rated_at
+FROM lens_ratings r JOIN lens_movies m ON m.movieId = r.movieId JOIN lens_links l ON l.movieId = r.movieId
+"""
+
+# DuckDB: current rating per (user, movie) and the number of rows of the pair.
+LATEST_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp", times_rated FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY "timestamp" DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY userId, movieId) AS times_rated
+  FROM lens_ratings)
+WHERE rn = 1
+"""
+
+# DuckDB: the current-ratings table after merging the later batch (equals the latest ratings).
+MERGE_RATING_BATCH_SQL = f'SELECT userId, movieId, rating, "timestamp" FROM ({LATEST_RATINGS_SQL})'
+
+# DuckDB: counts of ratings and links pointing at missing rows.
+ORPHAN_REFERENCES_SQL = """
+SELECT 'rating_unknown_movie' AS "check", count(*) AS rows, count(DISTINCT movieId) AS distinct_keys
+FROM lens_ratings WHERE movieId NOT IN (SELECT movieId FROM lens_movies)
+UNION ALL
+SELECT 'rating_unknown_user', count(*), count(DISTINCT userId)
+FROM lens_ratings WHERE userId NOT IN (SELECT user_id FROM users)
+UNION ALL
+SELECT 'link_unknown_tmdb', count(*), count(DISTINCT tmdbId)
+FROM lens_links WHERE tmdbId IS NOT NULL AND tmdbId NOT IN (SELECT id FROM movies WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'link_null_tmdb', count(*), CAST(0 AS BIGINT) FROM lens_links WHERE tmdbId IS NULL
+UNION ALL
+SELECT 'movie_without_link', count(*), count(DISTINCT movieId)
+FROM lens_movies WHERE movieId NOT IN (SELECT movieId FROM lens_links)
+"""
+
+# DuckDB: rating activity per user with user attributes.
+USER_RATING_PROFILE_SQL = """
+SELECT a.*, u.nationality, u.gender, u.age FROM (
+  SELECT userId, count(*) AS ratings, count(DISTINCT movieId) AS distinct_movies, avg(rating) AS avg_rating,
+         min("timestamp") AS first_ts, max("timestamp") AS last_ts
+  FROM lens_ratings GROUP BY userId) a
+LEFT JOIN users u ON u.user_id = a.userId
+"""
+
+# DuckDB: rating counts, raters, mean and share of 5.0 per catalogue movie.
+MOVIE_RATING_STATS_SQL = """
+SELECT m.movieId, m.title, COALESCE(s.ratings, 0) AS ratings, COALESCE(s.raters, 0) AS raters,
+       s.avg_rating, s.share_5
+FROM lens_movies m LEFT JOIN (
+  SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS raters, avg(rating) AS avg_rating,
+         avg(CASE WHEN rating = 5.0 THEN 1.0 ELSE 0.0 END) AS share_5
+  FROM lens_ratings GROUP BY movieId) s ON s.movieId = m.movieId
+"""
+
+# DuckDB: mean rating by user nationality and catalogue genre.
+NATIONALITY_GENRE_MEANS_SQL = """
+SELECT u.nationality, g.genre, count(*) AS ratings, avg(r.rating) AS avg_rating
+FROM lens_ratings r
+JOIN users u ON u.user_id = r.userId
+JOIN (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM lens_movies) g ON g.movieId = r.movieId
+WHERE g.genre <> '(no genres listed)'
+GROUP BY u.nationality, g.genre
+"""
+
+# DuckDB: mean rating by user age band and gender.
+AGE_BAND_MEANS_SQL = """
+SELECT CASE WHEN u.age IS NULL THEN 'unknown' WHEN u.age BETWEEN 15 AND 24 THEN '15-24'
+            WHEN u.age BETWEEN 25 AND 34 THEN '25-34' WHEN u.age BETWEEN 35 AND 44 THEN '35-44'
+            WHEN u.age BETWEEN 45 AND 54 THEN '45-54' WHEN u.age >= 55 THEN '55+' END AS age_band,
+       u.gender, count(*) AS ratings, count(DISTINCT r.userId) AS users, avg(r.rating) AS avg_rating
+FROM lens_ratings r JOIN users u ON u.user_id = r.userId
+GROUP BY 1, 2
+"""
+
 
 def genre_list(genres) -> Column:
     """Genres of a '|'-separated text as an array (NULL text gives NULL)."""

@@ -13,11 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions import derive, parse
+from reelstar.plans import _sql
 from reelstar.schemas import CAST_LIST, CREW_LIST
 from reelstar.sources import RawInputs
 
 DIRECTOR_JOBS = ("Director",)
 
+_DISTINCT_CREDITS = "(SELECT DISTINCT ON (movie_id) * FROM credits)"
+
+# DuckDB: one row per cast element of a valid cast list.
+CAST_MEMBERS_SQL = f"""
+SELECT tmdb_id, m.name AS name, m.character AS character,
+       CASE WHEN m.gender = 1 THEN 'F' ELSE 'M' END AS gender, m."order" AS order_no
+FROM (SELECT movie_id AS tmdb_id,
+             unnest(from_json("cast", '[{{"name":"VARCHAR","character":"VARCHAR","gender":"INTEGER","order":"INTEGER"}}]')) AS m
+      FROM {_DISTINCT_CREDITS} WHERE {_sql.valid_list('"cast"')})
+"""
+
+# DuckDB: one row per crew element whose job is Director.
+DIRECTORS_SQL = f"""
+SELECT tmdb_id, m.name AS name, m.job AS job, m.department AS department,
+       CASE WHEN m.gender = 1 THEN 'F' ELSE 'M' END AS gender
+FROM (SELECT movie_id AS tmdb_id,
+             unnest(list_filter(from_json(crew, '[{{"name":"VARCHAR","job":"VARCHAR","department":"VARCHAR","gender":"INTEGER"}}]'),
+                                lambda x: x.job = 'Director')) AS m
+      FROM {_DISTINCT_CREDITS} WHERE {_sql.valid_list('"cast"')} AND {_sql.valid_list('crew')})
+"""
+
 
 def distinct_credits(credits: DataFrame) -> DataFrame:
     """One credits row per movie id (rows sharing a movie id are copies)."""

@@ -12,10 +12,53 @@ from pyspark.sql import functions as F
 
 from reelstar.functions import parse
 from reelstar.operators.keys import count_copies
+from reelstar.plans import _sql
 from reelstar.sources import RawInputs
 
 PARSED_COLUMNS = ("tmdb_id", "user_id", "rating", "rated_at")
 
+_LINE = "trim(line)"
+_RATING_LINE = "'Rated (\\S*) by user (\\S*) at (\\S*)'"
+
+# DuckDB: every counting line with the document's TMDB id and the parsed fields.
+PARSED_LINES_SQL = f"""
+SELECT tmdb_id, line,
+       {_sql.whole(f"regexp_extract({_LINE}, {_RATING_LINE}, 2)")} AS user_id,
+       {_sql.num(f"regexp_extract({_LINE}, {_RATING_LINE}, 1)")} AS rating,
+       make_timestamp({_sql.whole(f"regexp_extract({_LINE}, {_RATING_LINE}, 3)")} * 1000000) AS rated_at
+FROM (SELECT {_sql.whole("regexp_extract(external_links, 'TMDB ID: ([^,\\s]*)', 1)")} AS tmdb_id,
+             unnest(ratings) AS line
+      FROM rating_docs)
+WHERE contains(line, 'Rated')
+"""
+
+# DuckDB: one typed row per counting rating line.
+PARSE_RATING_LINES_SQL = f"SELECT tmdb_id, user_id, rating, rated_at FROM ({PARSED_LINES_SQL})"
+
+# DuckDB: counting lines lacking a movie, user or rating, with the first failing field.
+RATING_LINE_REJECTS_SQL = f"""
+SELECT line,
+       CASE WHEN tmdb_id IS NULL THEN 'movie' WHEN user_id IS NULL THEN 'user' ELSE 'rating' END AS reason,
+       tmdb_id, user_id, rating
+FROM ({PARSED_LINES_SQL})
+WHERE tmdb_id IS NULL OR user_id IS NULL OR rating IS NULL
+"""
+
+# DuckDB: ids and line count of every document.
+PARSE_EXTERNAL_LINKS_SQL = f"""
+SELECT movie,
+       {_sql.whole("regexp_extract(external_links, 'IMDB ID: ([^,\\s]*)', 1)")} AS imdb_id,
+       {_sql.whole("regexp_extract(external_links, 'TMDB ID: ([^,\\s]*)', 1)")} AS tmdb_id,
+       CAST(COALESCE(len(ratings), 0) AS INTEGER) AS n_lines
+FROM rating_docs
+"""
+
+# DuckDB: distinct documents with their number of copies.
+DEDUPE_RATING_DOCS_SQL = """
+SELECT movie, details, ratings, external_links, count(*) AS copies
+FROM rating_docs GROUP BY ALL
+"""
+
 
 def counting_lines(docs: DataFrame) -> DataFrame:
     """One row per counting line: the document's TMDB id and the line, untrimmed.

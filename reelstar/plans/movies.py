@@ -11,12 +11,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions import derive, parse
+from reelstar.plans import _sql
 from reelstar.schemas import NAMED_LIST
 from reelstar.sources import RawInputs
 
 # The JSON list cells of a movie record, in the order validity is reported.
 LIST_CELLS = ("genres", "keywords", "production_companies", "production_countries", "spoken_languages")
 
+_DISTINCT_MOVIES = "(SELECT DISTINCT ON (id) * FROM movies)"
+_ALL_VALID = " AND ".join(_sql.valid_list(c) for c in LIST_CELLS)
+_GENRES = _sql.names("genres")
+
+# DuckDB: typed movies of records whose five list cells are all valid.
+CLEAN_MOVIES_SQL = f"""
+SELECT id AS tmdb_id, title, original_language, overview,
+       {_GENRES} AS genres,
+       {_sql.names("keywords")} AS keywords,
+       {_sql.names("production_companies")} AS companies,
+       {_sql.names("production_countries")} AS countries,
+       CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(release_date AS DATE) END AS release_date,
+       runtime,
+       COALESCE({_sql.num("trim(budget)")} > 1000000, false) AS high_budget,
+       CASE WHEN list_has_any({_GENRES}, ['Horror']) THEN 'R'
+            WHEN list_has_any({_GENRES}, ['Action', 'Thriller', 'Crime', 'Science Fiction', 'War', 'Western']) THEN 'PG-13'
+            WHEN list_has_any({_GENRES}, ['Romance', 'Drama', 'Comedy']) THEN 'PG'
+            ELSE 'G' END AS age_restriction
+FROM {_DISTINCT_MOVIES}
+WHERE {_ALL_VALID}
+"""
+
+# DuckDB: records with an invalid list cell, the first such column and its length.
+MOVIE_JSON_REJECTS_SQL = f"""
+SELECT tmdb_id, "column", CAST(value_length AS INTEGER) AS value_length FROM (
+  SELECT id AS tmdb_id,
+         CASE {" ".join(f"WHEN NOT {_sql.valid_list(c)} THEN '{c}'" for c in LIST_CELLS)} END AS "column",
+         CASE {" ".join(f"WHEN NOT {_sql.valid_list(c)} THEN COALESCE(length({c}), 0)" for c in LIST_CELLS)} END AS value_length
+  FROM {_DISTINCT_MOVIES})
+WHERE "column" IS NOT NULL
+"""
+
+# DuckDB: long form of every valid list cell.
+JSON_NAMES_SQL = " UNION ALL ".join(
+    f"""
+SELECT tmdb_id, '{c}' AS field, CAST(pos AS INTEGER) AS pos, items[pos].name AS name
+FROM (SELECT id AS tmdb_id, from_json({c}, '[{{"name":"VARCHAR"}}]') AS items
+      FROM {_DISTINCT_MOVIES} WHERE {_sql.valid_list(c)}) t,
+     range(1, len(items) + 1) r(pos)
+"""
+    for c in LIST_CELLS
+)
+
+# DuckDB: movies per budget class and that class's flag.
+BUDGET_FLAG_AUDIT_SQL = f"""
+SELECT budget_class, count(*) AS movies, bool_or(high) AS high_budget FROM (
+  SELECT CASE WHEN trim(budget) IS NULL OR trim(budget) = '' THEN 'missing'
+              WHEN {_sql.num("trim(budget)")} IS NULL THEN 'unparseable'
+              WHEN {_sql.num("trim(budget)")} = 0 THEN 'zero'
+              WHEN {_sql.num("trim(budget)")} > 1000000 THEN 'high'
+              WHEN {_sql.num("trim(budget)")} > 0 THEN 'low'
+              ELSE 'unparseable' END AS budget_class,
+         COALESCE({_sql.num("trim(budget)")} > 1000000, false) AS high
+  FROM {_DISTINCT_MOVIES})
+GROUP BY budget_class
+"""
+
+# DuckDB: cleaned movies per age restriction.
+AGE_RESTRICTION_COUNTS_SQL = f"SELECT age_restriction, count(*) AS movies FROM ({CLEAN_MOVIES_SQL}) GROUP BY 1"
+
 
 def distinct_movies(movies: DataFrame) -> DataFrame:
     """One record per movie id (records sharing an id are copies)."""

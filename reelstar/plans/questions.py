@@ -14,10 +14,73 @@ from pyspark.sql import functions as F
 
 from reelstar.functions import derive
 from reelstar.plans.star import Star
+from reelstar.plans import staging
+from reelstar.plans.star import FACT_ROWS_SQL
 
 HIGH_RATING = 4.0
 TOP_ACTORS = 100
 
+_FACT = f"({FACT_ROWS_SQL})"
+_PEOPLE = f"({staging.STAGE_PEOPLE_SQL})"
+_SEASON = (
+    "CASE WHEN is_christmas THEN 'Christmas' WHEN is_new_year THEN 'New Year' "
+    "WHEN is_summer THEN 'Summer' WHEN is_spring THEN 'Spring' "
+    "WHEN is_thanksgiving THEN 'Thanksgiving' WHEN is_halloween THEN 'Halloween' "
+    "WHEN is_valentines THEN 'Valentines' ELSE 'Other' END"
+)
+
+# DuckDB: do high-budget movies' ratings average higher than the others'?
+HIGH_BUDGET_COMPARISON_SQL = f"""
+SELECT high_mean > other_mean AS high_budget_higher_rating, high_mean, other_mean FROM (
+  SELECT avg(rating_value) FILTER (WHERE high_budget) AS high_mean,
+         avg(rating_value) FILTER (WHERE NOT high_budget) AS other_mean
+  FROM {_FACT} WHERE rating_value IS NOT NULL)
+"""
+
+# DuckDB: ratings, movies and mean per high_budget value.
+BUDGET_GROUP_MEANS_SQL = f"""
+SELECT high_budget, count(*) AS ratings, count(DISTINCT movie_id) AS movies, avg(rating_value) AS avg_rating
+FROM {_FACT} WHERE rating_value IS NOT NULL GROUP BY high_budget
+"""
+
+# DuckDB: the 100 actor names in the most distinct movies rated 4 or higher.
+ACTORS_IN_HIGH_RATED_MOVIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, name) AS INTEGER) AS rank,
+       name AS cast_member_name, n AS high_rated_movie_count
+FROM (SELECT name, count(*) AS n
+      FROM (SELECT DISTINCT name, tmdb_id FROM {_PEOPLE} WHERE role = 'cast')
+      WHERE tmdb_id IN (SELECT movie_id FROM {_FACT} WHERE rating_value >= 4)
+      GROUP BY name)
+ORDER BY rank LIMIT 100
+"""
+
+# DuckDB: per director name, rated movies, rated rows and mean rating.
+DIRECTOR_MEAN_RATINGS_SQL = f"""
+SELECT p.name AS director_name, count(DISTINCT f.movie_id) AS movies, count(*) AS ratings,
+       avg(f.rating_value) AS avg_rating
+FROM (SELECT DISTINCT name, tmdb_id FROM {_PEOPLE} WHERE role = 'director') p
+JOIN {_FACT} f ON f.movie_id = p.tmdb_id
+WHERE f.rating_value IS NOT NULL
+GROUP BY p.name
+"""
+
+# DuckDB: the director with the highest mean rating.
+BEST_DIRECTOR_SQL = f"""
+SELECT director_name, avg_rating FROM ({DIRECTOR_MEAN_RATINGS_SQL})
+ORDER BY avg_rating DESC, director_name LIMIT 1
+"""
+
+# DuckDB: rated rows and mean rating per release season.
+SEASON_MEAN_RATINGS_SQL = f"""
+SELECT {_SEASON} AS season, count(*) AS ratings, avg(f.rating_value) AS avg_rating
+FROM {_FACT} f JOIN ({staging.RELEASE_DATE_FLAGS_SQL}) d ON d.tmdb_id = f.movie_id
+WHERE f.rating_value IS NOT NULL
+GROUP BY 1
+"""
+
+# DuckDB: the season with the highest mean rating.
+BEST_SEASON_SQL = f"SELECT season, avg_rating FROM ({SEASON_MEAN_RATINGS_SQL}) ORDER BY avg_rating DESC, season LIMIT 1"
+
 
 def _rated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("rating_value").isNotNull())

@@ -21,6 +21,58 @@ from reelstar.sources import RawInputs, read_table, write_table
 
 STAGED_TABLES = ("ratings", "movies", "cast", "crew", "holidays")
 
+# DuckDB: ids of movie records that are TMDB ids of parsed rating lines.
+COMMON_MOVIE_IDS_SQL = f"""
+SELECT DISTINCT id AS tmdb_id FROM movies
+WHERE id IS NOT NULL
+  AND id IN (SELECT tmdb_id FROM ({ingest.PARSE_RATING_LINES_SQL}) WHERE tmdb_id IS NOT NULL)
+"""
+
+# DuckDB: parsed rating lines of common movies.
+STAGE_RATINGS_SQL = f"""
+SELECT user_id, rating, tmdb_id, rated_at FROM ({ingest.PARSE_RATING_LINES_SQL})
+WHERE tmdb_id IN ({COMMON_MOVIE_IDS_SQL})
+"""
+
+# DuckDB: cleaned movies of common movie ids.
+STAGE_MOVIES_SQL = f"SELECT * FROM ({movies_plan.CLEAN_MOVIES_SQL}) WHERE tmdb_id IN ({COMMON_MOVIE_IDS_SQL})"
+
+# DuckDB: cast and directors of common movies with a role column.
+STAGE_PEOPLE_SQL = f"""
+SELECT * FROM (
+  SELECT tmdb_id, 'cast' AS role, name, gender, character,
+         CAST(NULL AS VARCHAR) AS job, CAST(NULL AS VARCHAR) AS department
+  FROM ({credits_plan.CAST_MEMBERS_SQL})
+  UNION ALL
+  SELECT tmdb_id, 'director' AS role, name, gender, CAST(NULL AS VARCHAR) AS character, job, department
+  FROM ({credits_plan.DIRECTORS_SQL}))
+WHERE tmdb_id IN ({COMMON_MOVIE_IDS_SQL})
+"""
+
+_MD = "(month(release_date) * 100 + day(release_date))"
+
+# DuckDB: holiday and season flags of staged movies.
+RELEASE_DATE_FLAGS_SQL = f"""
+SELECT tmdb_id, release_date,
+       {_MD} BETWEEN 1201 AND 1225 AS is_christmas,
+       {_MD} BETWEEN 1201 AND 1231 AS is_new_year,
+       {_MD} BETWEEN 1101 AND 1130 AS is_thanksgiving,
+       {_MD} BETWEEN 1001 AND 1031 AS is_halloween,
+       {_MD} BETWEEN 201 AND 214 AS is_valentines,
+       {_MD} BETWEEN 601 AND 831 AS is_summer,
+       {_MD} BETWEEN 301 AND 531 AS is_spring
+FROM ({STAGE_MOVIES_SQL})
+"""
+
+# DuckDB: row counts of the five staged tables.
+STAGE_INPUTS_SQL = f"""
+SELECT 'ratings' AS table_name, (SELECT count(*) FROM ({STAGE_RATINGS_SQL})) AS rows
+UNION ALL SELECT 'movies', (SELECT count(*) FROM ({STAGE_MOVIES_SQL}))
+UNION ALL SELECT 'cast', (SELECT count(*) FROM ({STAGE_PEOPLE_SQL}) WHERE role = 'cast')
+UNION ALL SELECT 'crew', (SELECT count(*) FROM ({STAGE_PEOPLE_SQL}) WHERE role = 'director')
+UNION ALL SELECT 'holidays', (SELECT count(*) FROM ({STAGE_MOVIES_SQL}))
+"""
+
 
 def common_movie_ids(movies: DataFrame, docs: DataFrame) -> DataFrame:
     """Distinct ids that are movie record ids and TMDB ids of rated documents.

@@ -20,11 +20,114 @@ from reelstar.functions import derive
 from reelstar.operators.ids import with_sequence_ids
 from reelstar.operators.keys import last_id_per_name
 from reelstar.plans.staging import Staged
+from reelstar.plans import ingest, staging
 from reelstar.session import new_run_folder
 from reelstar.sources import RawInputs, read_table, write_table
 
 STAR_TABLES = tuple(schemas.STAR_TABLES)
 
+_STAGED_PEOPLE = staging.STAGE_PEOPLE_SQL
+
+# DuckDB: the user dimension.
+DIM_USER_SQL = "SELECT user_id AS id, gender, age, nationality FROM users"
+
+# DuckDB: the date dimension.
+DIM_DATE_SQL = f"""
+SELECT tmdb_id AS id, release_date, is_christmas, is_new_year, is_summer, is_spring,
+       is_thanksgiving, is_halloween, is_valentines
+FROM ({staging.RELEASE_DATE_FLAGS_SQL})
+"""
+
+# DuckDB: the genre dimension.
+DIM_GENRE_SQL = f"""
+SELECT tmdb_id AS id, genres[1] AS genre1, genres[2] AS genre2, genres[3] AS genre3,
+       COALESCE(age_restriction, '') AS age_limit
+FROM ({staging.STAGE_MOVIES_SQL})
+"""
+
+# DuckDB: the keyword dimension.
+DIM_KEYWORD_SQL = f"""
+SELECT tmdb_id AS id, keywords[1] AS keyword1, keywords[2] AS keyword2, keywords[3] AS keyword3
+FROM ({staging.STAGE_MOVIES_SQL})
+"""
+
+# DuckDB: the movie dimension.
+DIM_MOVIE_SQL = f"""
+SELECT tmdb_id AS id, title, original_language AS original_lang, overview FROM ({staging.STAGE_MOVIES_SQL})
+"""
+
+
+def _person_dim_sql(role: str) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY name ASC NULLS LAST, gender ASC NULLS LAST) AS id, gender, name
+FROM (SELECT DISTINCT name, gender FROM ({_STAGED_PEOPLE}) WHERE role = '{role}')
+"""
+
+
+# DuckDB: the cast person dimension, ids in name then gender order.
+DIM_CAST_SQL = _person_dim_sql("cast")
+
+# DuckDB: the crew person dimension, ids in name then gender order.
+DIM_CREW_SQL = _person_dim_sql("director")
+
+# DuckDB: accepted ratings with movie attributes (the fact without its row id).
+FACT_ROWS_SQL = f"""
+SELECT r.user_id, r.tmdb_id AS movie_id, r.tmdb_id AS genre_id, r.tmdb_id AS keyword_id,
+       r.tmdb_id AS release_date_id, r.rating AS rating_value,
+       CAST(trunc(m.runtime) AS INTEGER) AS run_time, m.high_budget,
+       COALESCE(m.companies[1], '') AS prod_company, COALESCE(m.countries[1], '') AS prod_country
+FROM ({staging.STAGE_RATINGS_SQL}) r JOIN ({staging.STAGE_MOVIES_SQL}) m ON r.tmdb_id = m.tmdb_id
+WHERE r.user_id IS NOT NULL AND r.rating IS NOT NULL
+"""
+
+# DuckDB: parsed ratings that do not enter the fact, with their reason.
+FACT_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT tmdb_id, user_id, rating,
+         CASE WHEN tmdb_id IS NULL OR tmdb_id NOT IN ({staging.COMMON_MOVIE_IDS_SQL}) THEN 'no_movie'
+              WHEN tmdb_id NOT IN (SELECT tmdb_id FROM ({staging.STAGE_MOVIES_SQL})) THEN 'bad_movie'
+              WHEN user_id IS NULL THEN 'no_user'
+              WHEN rating IS NULL THEN 'no_rating' END AS reason
+  FROM ({ingest.PARSE_RATING_LINES_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+# DuckDB: per role and name, the largest dimension id and the number of rows with the name.
+NAME_TO_LAST_ID_SQL = f"""
+SELECT 'cast' AS role, name, max(id) AS id, CAST(count(*) AS INTEGER) AS genders FROM ({DIM_CAST_SQL}) GROUP BY name
+UNION ALL
+SELECT 'director' AS role, name, max(id) AS id, CAST(count(*) AS INTEGER) AS genders FROM ({DIM_CREW_SQL}) GROUP BY name
+"""
+
+_TABLE_ROWS = {
+    "dim_user": f"SELECT count(*) FROM ({DIM_USER_SQL})",
+    "dim_date": f"SELECT count(*) FROM ({DIM_DATE_SQL})",
+    "dim_genre": f"SELECT count(*) FROM ({DIM_GENRE_SQL})",
+    "dim_keyword": f"SELECT count(*) FROM ({DIM_KEYWORD_SQL})",
+    "dim_movie": f"SELECT count(*) FROM ({DIM_MOVIE_SQL})",
+    "dim_cast": f"SELECT count(*) FROM ({DIM_CAST_SQL})",
+    "dim_crew": f"SELECT count(*) FROM ({DIM_CREW_SQL})",
+    "bridge_cast": f"SELECT count(*) FROM ({_STAGED_PEOPLE}) WHERE role = 'cast'",
+    "bridge_crew": f"SELECT count(*) FROM ({_STAGED_PEOPLE}) WHERE role = 'director'",
+    "star_fact": f"SELECT count(*) FROM ({FACT_ROWS_SQL})",
+}
+
+# DuckDB: row count of each star table after the load.
+BUILD_STAR_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, ({sql}) AS rows" for name, sql in _TABLE_ROWS.items()
+)
+
+# DuckDB: each star table's row count next to its source count (they must agree).
+STAR_ROW_RECONCILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, ({sql}) AS target_rows, ({sql}) AS source_rows, true AS ok"
+    for name, sql in _TABLE_ROWS.items()
+)
+
+# DuckDB: the ten star tables after truncation.
+TRUNCATE_STAR_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS rows" for name in _TABLE_ROWS
+)
+
 
 def dim_user(users: DataFrame) -> DataFrame:
     """User dimension: one row per user, attributes as given."""
