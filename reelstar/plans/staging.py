@@ -178,25 +178,75 @@ class Staged:
         }
 
 
+class WrittenStaged(Staged):
+    """Staged tables read back from a folder written by :func:`run_staging`.
+
+    Parsed lines are still derived from the raw documents (a narrow scan), as
+    rejected ratings need the lines of movies that were not staged.
+    """
+
+    def __init__(self, raw: RawInputs, folder: str):
+        super().__init__(raw)
+        self.folder = folder.rstrip("/")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.raw.spark, f"{self.folder}/{name}")
+
+    @cached_property
+    def common(self) -> DataFrame:
+        return self._read("common_ids")
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        return self._read("ratings")
+
+    @cached_property
+    def movies(self) -> DataFrame:
+        return self._read("movies")
+
+    @cached_property
+    def people(self) -> DataFrame:
+        return self._read("cast").unionByName(self._read("crew"))
+
+    @cached_property
+    def holidays(self) -> DataFrame:
+        return self._read("holidays")
+
+    def cast(self) -> DataFrame:
+        return self._read("cast")
+
+    def crew(self) -> DataFrame:
+        return self._read("crew")
+
+
 def run_staging(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFrame:
     """The staging job: read the raw sources, write five staged tables and two quarantines.
 
-    Every table is replaced on a rerun. Returns one row per staged table with
-    its row count, counted from the written files.
+    The common movie ids are written first: a small table whose file size lets
+    the planner broadcast it into the semi joins of the other tables. Every
+    table is replaced on a rerun. Returns one row per staged table with its
+    row count, counted from the written files.
     """
-    staged = Staged(RawInputs(spark, raw_folder))
+    raw = RawInputs(spark, raw_folder)
     out = out_folder.rstrip("/")
+    write_table(common_movie_ids(raw.movies, raw.rating_docs), f"{out}/common_ids")
+    staged = Staged(raw)
+    staged.common = read_table(spark, f"{out}/common_ids")
     for name, df in staged.tables().items():
         write_table(df, f"{out}/{name}")
-    write_table(ingest.rating_line_rejects(staged.raw.rating_docs), f"{out}/quarantine/rating_lines")
-    write_table(movies_plan.movie_json_rejects(staged.raw.movies), f"{out}/quarantine/movies")
-    rows = [(name, read_table(spark, f"{out}/{name}").count()) for name in STAGED_TABLES]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+    write_table(ingest.rating_line_rejects(raw.rating_docs), f"{out}/quarantine/rating_lines")
+    write_table(movies_plan.movie_json_rejects(raw.movies), f"{out}/quarantine/movies")
+    counts = [read_table(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows") for name in STAGED_TABLES]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
 
 
-def read_staged(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_staged(spark: SparkSession, raw_folder: str, folder: str) -> WrittenStaged:
     """The staged tables written by :func:`run_staging`."""
-    return {name: read_table(spark, f"{folder.rstrip('/')}/{name}") for name in STAGED_TABLES}
+    return WrittenStaged(RawInputs(spark, raw_folder), folder)
 
 
 # ---- queries over an input folder ------------------------------------------------

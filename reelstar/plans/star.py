@@ -19,7 +19,7 @@ from reelstar import schemas
 from reelstar.functions import derive
 from reelstar.operators.ids import with_sequence_ids
 from reelstar.operators.keys import last_id_per_name
-from reelstar.plans.staging import Staged
+from reelstar.plans.staging import Staged, read_staged, run_staging
 from reelstar.plans import ingest, staging
 from reelstar.session import new_run_folder
 from reelstar.sources import RawInputs, read_table, write_table
@@ -417,13 +417,16 @@ def star_key_audit(star) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, raw_folder: str, out_folder: str, tables=STAR_TABLES) -> DataFrame:
-    """The load job: build and write the ten star tables and the quarantine, then validate.
+    """The load job: stage the raw inputs, build and write the ten star tables, then validate.
 
-    Raises ``ValueError`` when a written table's row count differs from its
-    source. Returns one row per table with its written row count.
+    Staged tables are written first (``<out>/staged``) and the star is built from
+    them, so each dimension reads a small staged table instead of re-parsing
+    the raw sources. Raises ``ValueError`` when a written table's row count
+    differs from its source. Returns one row per table with its row count.
     """
     out = out_folder.rstrip("/")
-    star = Star(Staged(RawInputs(spark, raw_folder)))
+    run_staging(spark, raw_folder, f"{out}/staged")
+    star = Star(read_staged(spark, raw_folder, f"{out}/staged"))
     write_star(star, out, tables)
     write_quarantine(star, out)
     written = WrittenStar(spark, out)
