@@ -455,6 +455,21 @@ def name_to_last_id(star) -> DataFrame:
     return cast.unionByName(crew)
 
 
+def star_fact_compat(star) -> DataFrame:
+    """Fact rows with person keys as the original load set them.
+
+    The original load looked a movie id up among bridge row ids: the key is the
+    movie id when some bridge row has that id, else NULL. The person the key
+    names is unrelated to the movie; this view exists to compare with data
+    loaded that way. Bridges here carry the movie id instead.
+    """
+    crew_ids = star.bridge_crew.select(F.col("id").alias("movie_id"), F.col("id").alias("crew_id"))
+    cast_ids = star.bridge_cast.select(F.col("id").alias("movie_id"), F.col("id").alias("cast_id"))
+    return star.fact.join(crew_ids, "movie_id", "left").join(cast_ids, "movie_id", "left").select(
+        *schemas.STAR["star_fact"].fieldNames(), "crew_id", "cast_id"
+    )
+
+
 # ---- queries over an input folder ------------------------------------------------
 
 
@@ -558,3 +573,7 @@ def rerun_after_stop_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_to_last_id_query(spark: SparkSession, folder: str) -> DataFrame:
     return name_to_last_id(_star(spark, folder))
+
+
+def star_fact_compat_query(spark: SparkSession, folder: str) -> DataFrame:
+    return star_fact_compat(_star(spark, folder))
