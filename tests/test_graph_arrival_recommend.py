@@ -79,3 +79,22 @@ def test_recommendations_are_catalogue_movies(spark, data_root):
     assert recs.join(raw.lens_movies, "movieId", "left_anti").count() == 0
     per_user = recs.groupBy("userId").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r")).collect()
     assert all(r.n == r.r <= 10 for r in per_user)
+
+
+def test_similar_keyword_pairs_against_all_pairs(spark, data_root):
+    from itertools import combinations
+
+    from reelstar.plans import similarity
+    from reelstar.plans.staging import Staged
+
+    movies = Staged(RawInputs(spark, os.path.join(data_root, "sf0.01"))).movies
+    sets = {r.movie: set(r.kw) for r in similarity.keyword_sets(movies).collect()}
+    exact = {}
+    for a, b in combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        exact[(a, b)] = j
+    got = {(r.movie_a, r.movie_b): r.jaccard for r in similarity.similar_movies(movies, threshold=0.4).collect()}
+    assert all(abs(exact[k] - v) < 1e-12 and v >= 0.4 for k, v in got.items())
+    strong = [k for k, v in exact.items() if v >= 0.6]
+    if strong:
+        assert sum(k in got for k in strong) >= 0.9 * len(strong)
