@@ -161,13 +161,12 @@ def movie_directors(star) -> DataFrame:
 
 def movie_overview(star) -> DataFrame:
     """One row per rated movie and director name (NULL name when it has none)."""
-    per_movie = star.fact_rows.groupBy("movie_id").agg(
-        F.avg("rating_value").alias("avg_rating"),
-        F.max("run_time").alias("run_time"),
-        F.max("high_budget").alias("high_budget"),
-        F.max("prod_company").alias("prod_company"),
-        F.max("prod_country").alias("prod_country"),
-    )
+    # The movie-level fact values depend on the movie id alone, so grouping by
+    # them gives one group per movie and keeps a hash aggregate with a numeric
+    # buffer (a string max would force a sort of every fact row).
+    per_movie = star.fact_rows.groupBy(
+        "movie_id", "run_time", "high_budget", "prod_company", "prod_country"
+    ).agg(F.avg("rating_value").alias("avg_rating"))
 
     def by_movie(dim: DataFrame) -> DataFrame:
         return dim.withColumnRenamed("id", "movie_id")

@@ -42,8 +42,8 @@ FROM (SELECT movie_id AS tmdb_id,
 
 
 def distinct_credits(credits: DataFrame) -> DataFrame:
-    """One credits row per movie id (rows sharing a movie id are copies)."""
-    return credits.dropDuplicates(["movie_id"])
+    """One credits row per movie id (rows sharing a movie id are exact copies)."""
+    return credits.distinct()
 
 
 def cast_members(credits: DataFrame) -> DataFrame:

@@ -81,8 +81,13 @@ AGE_RESTRICTION_COUNTS_SQL = f"SELECT age_restriction, count(*) AS movies FROM (
 
 
 def distinct_movies(movies: DataFrame) -> DataFrame:
-    """One record per movie id (records sharing an id are copies)."""
-    return movies.dropDuplicates(["id"])
+    """One record per movie id.
+
+    Records sharing an id are exact copies, so removing whole-row repeats
+    leaves one per id; this is a hash aggregate that drops copies map-side,
+    where keeping the first row per id would sort every record.
+    """
+    return movies.distinct()
 
 
 def _with_parsed_cells(movies: DataFrame) -> DataFrame:

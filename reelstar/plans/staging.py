@@ -127,7 +127,13 @@ def release_date_flags(staged_movies: DataFrame) -> DataFrame:
 
 @dataclass
 class Staged:
-    """Staged tables of one set of raw inputs, built lazily."""
+    """Staged tables of one set of raw inputs.
+
+    Ratings and people stay lazy. The two small tables every other table
+    depends on, the common movie ids and the staged movies (one row per
+    movie), are checkpointed into ``spark.checkpoint.dir`` on first use, so
+    the dimensions built from them do not each re-read the raw documents.
+    """
 
     raw: RawInputs
 
@@ -141,7 +147,7 @@ class Staged:
 
     @cached_property
     def common(self) -> DataFrame:
-        return common_movie_ids(self.raw.movies, self.raw.rating_docs)
+        return common_movie_ids(self.raw.movies, self.raw.rating_docs).checkpoint(eager=True)
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -149,7 +155,7 @@ class Staged:
 
     @cached_property
     def movies(self) -> DataFrame:
-        return stage_movies(self.clean_movies, self.common)
+        return stage_movies(self.clean_movies, self.common).checkpoint(eager=True)
 
     @cached_property
     def people(self) -> DataFrame:
