@@ -152,11 +152,8 @@ FROM ({staging.STAGE_MOVIES_SQL})
 
 
 def movie_directors(star) -> DataFrame:
-    """Distinct (movie_id, director_name) pairs from the crew bridge."""
-    names = star.dim_crew.select(F.col("id").alias("crewmate_id"), F.col("name").alias("director_name"))
-    return star.bridge_crew.select("movie_id", "crewmate_id").join(names, "crewmate_id").select(
-        "movie_id", "director_name"
-    ).distinct()
+    """Distinct (movie_id, director_name) pairs of the crew bridge."""
+    return star.person_movies("director").select("movie_id", F.col("name").alias("director_name"))
 
 
 def movie_overview(star) -> DataFrame:

@@ -121,16 +121,10 @@ def budget_group_means(fact: DataFrame) -> DataFrame:
     )
 
 
-def person_movies(bridge: DataFrame, dim: DataFrame, person_col: str) -> DataFrame:
-    """Distinct (name, movie_id) pairs of a bridge; both genders of one name merge."""
-    names = dim.select(F.col("id").alias(person_col), "name")
-    return bridge.select("movie_id", person_col).join(names, person_col).select("name", "movie_id").distinct()
-
-
 def actors_in_high_rated_movies(star, threshold: float = HIGH_RATING, k: int = TOP_ACTORS) -> DataFrame:
     """The k actor names in the most distinct movies that got a rating >= threshold."""
     high = star.fact_rows.where(F.col("rating_value") >= threshold).select("movie_id").distinct()
-    pairs = person_movies(star.bridge_cast, star.dim_cast, "actor_id")
+    pairs = star.person_movies("cast")
     counts = pairs.join(high, "movie_id", "left_semi").groupBy("name").agg(
         F.count(F.lit(1)).alias("high_rated_movie_count")
     )
@@ -142,7 +136,7 @@ def actors_in_high_rated_movies(star, threshold: float = HIGH_RATING, k: int = T
 
 def director_mean_ratings(star) -> DataFrame:
     """Per director name: rated movies, rated fact rows and their mean rating."""
-    pairs = person_movies(star.bridge_crew, star.dim_crew, "crewmate_id")
+    pairs = star.person_movies("director")
     sums = per_movie_sums(star.fact_rows)
     return pairs.join(sums, "movie_id").groupBy("name").agg(
         F.count(F.lit(1)).alias("movies"),

@@ -238,6 +238,19 @@ def fact_rejects(parsed: DataFrame, common: DataFrame, staged_movies: DataFrame)
     )
 
 
+# Bridge, dimension and person-key column of each person role.
+PERSON_ROLES = {
+    "cast": ("bridge_cast", "dim_cast", "actor_id"),
+    "director": ("bridge_crew", "dim_crew", "crewmate_id"),
+}
+
+
+def bridge_person_movies(bridge: DataFrame, dim: DataFrame, person_col: str) -> DataFrame:
+    """Distinct (name, movie_id) pairs of a bridge; both genders of one name merge."""
+    names = dim.select(F.col("id").alias(person_col), "name")
+    return bridge.select("movie_id", person_col).join(names, person_col).select("name", "movie_id").distinct()
+
+
 @dataclass
 class Star:
     """The ten star tables of one staged input, built lazily.
@@ -305,6 +318,16 @@ class Star:
         df = self.fact if name == "star_fact" else getattr(self, name)
         return df.select(*schemas.STAR[name].fieldNames())
 
+    def person_movies(self, role: str) -> DataFrame:
+        """Distinct (name, movie_id) of a role.
+
+        A bridge row links a staged person row's movie to the dimension row of
+        its (name, gender), so the pairs equal those of the staged rows; no
+        dense ids are needed for them.
+        """
+        people = self.staged.cast() if role == "cast" else self.staged.crew()
+        return people.select("name", F.col("tmdb_id").alias("movie_id")).distinct()
+
 
 @dataclass
 class WrittenStar:
@@ -323,6 +346,10 @@ class WrittenStar:
             return self.table("star_fact")
         raise AttributeError(name)
 
+    def person_movies(self, role: str) -> DataFrame:
+        bridge, dim, key = PERSON_ROLES[role]
+        return bridge_person_movies(self.table(bridge), self.table(dim), key)
+
 
 def write_star(star: Star, folder: str, tables=STAR_TABLES) -> None:
     """Write star tables (all by default), each replacing an earlier version."""

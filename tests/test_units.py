@@ -316,3 +316,20 @@ def test_plans_stay_in_the_jvm(spark, data_root):
     parsed = ingest.parse_rating_lines_query(spark, folder)
     text = parsed._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in text  # parsing is a narrow scan-explode-project
+
+
+def test_questions_agree_on_written_and_lazy_star(spark, data_root, scratch):
+    import os
+
+    from reelstar.plans import questions
+    from tests.compare import normalized
+
+    folder = os.path.join(data_root, "odd")
+    star.build_star_schema(spark, folder, scratch)
+    written = star.WrittenStar(spark, scratch)
+    lazy = star.Star.from_folder(spark, folder)
+    for name, build in questions.QUESTIONS.items():
+        assert normalized(build(written).collect()) == normalized(build(lazy).collect()), name
+    assert normalized(browse.movie_overview(written).collect()) == normalized(browse.movie_overview(lazy).collect())
+    audit = {(r.table_name, r.check, r.column): r.violations for r in star.star_key_audit(written).collect()}
+    assert all(v == 0 for k, v in audit.items() if k != ("star_fact", "fk_missing", "user_id"))
