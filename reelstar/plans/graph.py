@@ -12,12 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions import parse
+from reelstar.plans import _sql
 from reelstar.plans.credits import distinct_credits
 from reelstar.schemas import CAST_LIST, CREW_LIST
 from reelstar.sources import RawInputs
 
 MAX_ROUNDS = 100
 
+_DISTINCT_CREDITS = "(SELECT DISTINCT * FROM credits)"
+_IDS = "'[{\"id\":\"BIGINT\"}]'"
+
+# DuckDB: components by a recursive closure over person pairs (fine as a check on small tables).
+PERSON_COMPONENTS_SQL = f"""
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT movie_id, person_id FROM (
+    SELECT movie_id, p.id AS person_id FROM (
+      SELECT movie_id, unnest(from_json("cast", {_IDS})) AS p FROM {_DISTINCT_CREDITS} WHERE {_sql.valid_list('"cast"')}
+      UNION ALL
+      SELECT movie_id, unnest(from_json(crew, {_IDS})) AS p FROM {_DISTINCT_CREDITS} WHERE {_sql.valid_list('crew')}))
+  WHERE person_id IS NOT NULL),
+pairs AS (SELECT DISTINCT a.person_id AS src, b.person_id AS dst FROM edges a JOIN edges b ON a.movie_id = b.movie_id),
+reach(src, dst) AS (
+  SELECT src, dst FROM pairs
+  UNION
+  SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src)
+SELECT src AS person_id, min(dst) AS component FROM reach GROUP BY src
+"""
+
 
 def person_movie_edges(credits: DataFrame) -> DataFrame:
     """Distinct (movie_id, person_id) from valid cast and crew lists (all jobs)."""

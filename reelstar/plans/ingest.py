@@ -53,6 +53,22 @@ SELECT movie,
 FROM rating_docs
 """
 
+# DuckDB: counts of rating, rejected and ignored lines and of empty documents.
+LINE_KIND_COUNTS_SQL = f"""
+SELECT kind, count(*) AS count FROM (
+  SELECT CASE WHEN NOT contains(line, 'Rated') THEN 'ignored'
+              WHEN tmdb_id IS NOT NULL
+                   AND {_sql.whole(f"regexp_extract({_LINE}, {_RATING_LINE}, 2)")} IS NOT NULL
+                   AND {_sql.num(f"regexp_extract({_LINE}, {_RATING_LINE}, 1)")} IS NOT NULL THEN 'rating'
+              ELSE 'rejected' END AS kind
+  FROM (SELECT {_sql.whole("regexp_extract(external_links, 'TMDB ID: ([^,\\s]*)', 1)")} AS tmdb_id,
+               unnest(ratings) AS line
+        FROM rating_docs)
+  UNION ALL
+  SELECT 'empty_document' AS kind FROM rating_docs WHERE ratings IS NULL OR len(ratings) = 0)
+GROUP BY kind
+"""
+
 # DuckDB: distinct documents with their number of copies.
 DEDUPE_RATING_DOCS_SQL = """
 SELECT movie, details, ratings, external_links, count(*) AS copies

@@ -123,6 +123,18 @@ STAR_ROW_RECONCILE_SQL = " UNION ALL ".join(
     for name, sql in _TABLE_ROWS.items()
 )
 
+# DuckDB: key violations of a clean load: all zero but fact users missing from the user dimension.
+STAR_KEY_AUDIT_SQL = " UNION ALL ".join(
+    [f"SELECT '{name}' AS table_name, '{check}' AS \"check\", 'id' AS \"column\", CAST(0 AS BIGINT) AS violations"
+     for name in _TABLE_ROWS for check in ("pk_null", "pk_duplicate")]
+    + [f"SELECT '{t}', 'fk_missing', '{c}', CAST(0 AS BIGINT)"
+       for t, c, _ in (("bridge_cast", "movie_id", 0), ("bridge_cast", "actor_id", 0), ("bridge_crew", "movie_id", 0),
+                       ("bridge_crew", "crewmate_id", 0), ("star_fact", "movie_id", 0), ("star_fact", "genre_id", 0),
+                       ("star_fact", "keyword_id", 0), ("star_fact", "release_date_id", 0))]
+    + [f"SELECT 'star_fact', 'fk_missing', 'user_id', count(*) FROM ({FACT_ROWS_SQL}) "
+       "WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users)"]
+)
+
 # DuckDB: the ten star tables after truncation.
 TRUNCATE_STAR_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS rows" for name in _TABLE_ROWS

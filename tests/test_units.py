@@ -291,7 +291,7 @@ def test_json_lines_and_array_files_round_trip(spark, scratch):
 
 def test_staged_movies_csv_round_trip(spark, scratch):
     # Made-up movie rows with quotes, commas, line breaks, empty and null values for the test.
-    rows = [(1, 'A "quoted", title\nline two', "en", None, ["Drama", "a, b"], [], ["C"], [], dt.date(1999, 1, 2), 90.0, True, "PG"),
+    rows = [(1, ' A "quoted", title\nline two  ', "en", None, ["Drama", "a, b"], [], ["C"], [], dt.date(1999, 1, 2), 90.0, True, "PG"),
             (2, "", None, "", [], ["k"], [], ["US"], None, None, False, "G")]
     m = spark.createDataFrame(rows, schemas.STAGED_MOVIES)
     write_staged_movies_csv(m, scratch + "/csv")
