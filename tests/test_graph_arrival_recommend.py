@@ -98,3 +98,17 @@ def test_similar_keyword_pairs_against_all_pairs(spark, data_root):
     strong = [k for k, v in exact.items() if v >= 0.6]
     if strong:
         assert sum(k in got for k in strong) >= 0.9 * len(strong)
+
+
+def test_genre_prediction_covers_every_staged_movie(spark, data_root):
+    from reelstar.plans import text
+    from reelstar.plans.staging import Staged
+
+    movies = Staged(RawInputs(spark, os.path.join(data_root, "sf0.01"))).movies
+    pred = text.genre_from_overview(movies)
+    assert pred.count() == movies.count() == pred.select("tmdb_id").distinct().count()
+    known = {g for r in movies.select(F.explode("genres").alias("g")).distinct().collect() for g in [r.g]}
+    for r in pred.collect():
+        assert set(r.predicted_genres) <= known and r.split in ("train", "test")
+    q = text.genre_prediction_quality(pred).first()
+    assert q.movies > 0
