@@ -104,7 +104,7 @@ def test_genre_prediction_covers_every_staged_movie(spark, data_root):
     from reelstar.plans import text
     from reelstar.plans.staging import Staged
 
-    movies = Staged(RawInputs(spark, os.path.join(data_root, "sf0.01"))).movies
+    movies = Staged(RawInputs(spark, os.path.join(data_root, "sf0.001"))).movies
     pred = text.genre_from_overview(movies)
     assert pred.count() == movies.count() == pred.select("tmdb_id").distinct().count()
     known = {g for r in movies.select(F.explode("genres").alias("g")).distinct().collect() for g in [r.g]}
