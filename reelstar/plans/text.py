@@ -49,7 +49,7 @@ def genre_from_overview(staged_movies: DataFrame, threshold: float = 0.5) -> Dat
     for i, genre in enumerate(labels):
         lr = LogisticRegression(
             featuresCol="features", labelCol="__y", probabilityCol=f"__p{i}", rawPredictionCol=f"__r{i}",
-            predictionCol=f"__c{i}", maxIter=50, regParam=0.01,
+            predictionCol=f"__c{i}", maxIter=15, regParam=0.01,
         )
         model = lr.fit(train.withColumn("__y", F.array_contains("genres", genre).cast("double")))
         scored = model.transform(scored).drop(f"__r{i}", f"__c{i}")
@@ -67,10 +67,10 @@ def genre_prediction_quality(predictions: DataFrame) -> DataFrame:
         F.size(F.array_distinct("genres")).alias("a"),
     )
     s = test.agg(F.sum("tp").alias("tp"), F.sum("p").alias("p"), F.sum("a").alias("a"), F.count(F.lit(1)).alias("movies"))
-    precision = F.col("tp") / F.col("p")
-    recall = F.col("tp") / F.col("a")
+    precision = F.try_divide(F.col("tp"), F.col("p"))
+    recall = F.try_divide(F.col("tp"), F.col("a"))
     return s.select("movies", precision.alias("precision"), recall.alias("recall"),
-                    (2 * precision * recall / (precision + recall)).alias("f1"))
+                    F.try_divide(2 * precision * recall, precision + recall).alias("f1"))
 
 
 def genre_from_overview_query(spark: SparkSession, folder: str) -> DataFrame:
