@@ -495,12 +495,12 @@ def name_to_last_id(star) -> DataFrame:
 
 
 def star_fact_compat(star) -> DataFrame:
-    """Fact rows with person keys as the original load set them.
+    """Fact rows with person keys matched by bridge row number.
 
-    The original load looked a movie id up among bridge row ids: the key is the
-    movie id when some bridge row has that id, else NULL. The person the key
-    names is unrelated to the movie; this view exists to compare with data
-    loaded that way. Bridges here carry the movie id instead.
+    Some loaders look a movie id up among bridge row ids: the key is the movie
+    id when some bridge row has that id, else NULL, and the person it names is
+    unrelated to the movie. This view gives those keys so data loaded that way
+    can be compared; the bridges here carry the movie id instead.
     """
     crew_ids = star.bridge_crew.select(F.col("id").alias("movie_id"), F.col("id").alias("crew_id"))
     cast_ids = star.bridge_cast.select(F.col("id").alias("movie_id"), F.col("id").alias("cast_id"))

@@ -24,6 +24,7 @@ def docs(spark, rows):
 
 
 def test_rating_lines_parse_dirty_text(spark):
+    # Made-up documents with deliberately malformed log lines for the test.
     d = docs(spark, [
         ("A (1999)", "Genres: A", [
             "Rated 4.0 by user 1.0 at 964982703.0",
@@ -58,6 +59,7 @@ def test_rating_lines_parse_dirty_text(spark):
 
 
 def test_line_kind_counts(spark):
+    # Made-up documents for the test.
     d = docs(spark, [
         ("A", "x", ["Rated 4.0 by user 1.0 at 1.0", "Viewed by user 3", "Rated nan by user 1.0 at 2.0"], "IMDB ID: 1, TMDB ID: 2.0"),
         ("B", "x", [], "IMDB ID: 1, TMDB ID: 2.0"),
@@ -90,6 +92,7 @@ def g(*names):
 
 
 def test_movies_clean_rules(spark):
+    # Made-up movie records, some with deliberately cut-off JSON, for the test.
     m = movie_rows(spark, [
         dict(id=1, genres=g("Comedy", "Horror"), budget="1000000", release_date="2011-02-30"),
         dict(id=2, genres=g("Drama", "War"), budget="1000001", release_date="1999-12-10"),
@@ -155,6 +158,7 @@ def person(name, gender, **extra):
 
 
 def test_cast_and_directors(spark):
+    # Made-up people and credits, including a cut-off JSON cell, for the test.
     cast = "[" + ",".join([
         person("Ann", 1, character="X", order=0), person("Ann", 1, character="Y", order=1),
         person("Bo", 0, character="", order=2), person("Cy", 2, character="Z (voice)", order=3),
