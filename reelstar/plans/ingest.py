@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelstar.functions import parse
 from reelstar.operators.keys import count_copies
 from reelstar.plans import _sql
-from reelstar.sources import RawInputs
+from reelstar.session import new_run_folder
+from reelstar.sources import RawInputs, write_and_read
 
 PARSED_COLUMNS = ("tmdb_id", "user_id", "rating", "rated_at")
 
@@ -158,11 +159,15 @@ def line_kind_counts(docs: DataFrame) -> DataFrame:
 
 
 def parse_rating_lines_query(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_rating_lines(RawInputs(spark, folder).rating_docs)
+    """Parse the documents and write the parsed ratings table."""
+    parsed = parse_rating_lines(RawInputs(spark, folder).rating_docs)
+    return write_and_read(parsed, f"{new_run_folder(spark, 'parsed')}/ratings")
 
 
 def rating_line_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_line_rejects(RawInputs(spark, folder).rating_docs)
+    """Write the quarantine of rating lines that lack a movie, user or rating."""
+    rejects = rating_line_rejects(RawInputs(spark, folder).rating_docs)
+    return write_and_read(rejects, f"{new_run_folder(spark, 'quarantine')}/rating_lines")
 
 
 def parse_external_links_query(spark: SparkSession, folder: str) -> DataFrame:

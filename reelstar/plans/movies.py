@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelstar.functions import derive, parse
 from reelstar.plans import _sql
 from reelstar.schemas import NAMED_LIST
-from reelstar.sources import RawInputs
+from reelstar.session import new_run_folder
+from reelstar.sources import RawInputs, write_and_read
 
 # The JSON list cells of a movie record, in the order validity is reported.
 LIST_CELLS = ("genres", "keywords", "production_companies", "production_countries", "spoken_languages")
@@ -172,11 +173,15 @@ def age_restriction_counts(clean: DataFrame) -> DataFrame:
 
 
 def movies_clean_query(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_movies(RawInputs(spark, folder).movies)
+    """Clean the movie records and write the cleaned movies table."""
+    clean = clean_movies(RawInputs(spark, folder).movies)
+    return write_and_read(clean, f"{new_run_folder(spark, 'movies')}/movies_clean")
 
 
 def movie_json_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
-    return movie_json_rejects(RawInputs(spark, folder).movies)
+    """Write the quarantine of movie records with invalid JSON list cells."""
+    rejects = movie_json_rejects(RawInputs(spark, folder).movies)
+    return write_and_read(rejects, f"{new_run_folder(spark, 'quarantine')}/movies")
 
 
 def json_names_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from reelstar.functions import derive, parse
 from reelstar.plans import credits as credits_plan
 from reelstar.plans import ingest, movies as movies_plan
 from reelstar.session import new_run_folder
-from reelstar.sources import RawInputs, read_table, write_table
+from reelstar.sources import RawInputs, read_table, write_and_read, write_table
 
 STAGED_TABLES = ("ratings", "movies", "cast", "crew", "holidays")
 
@@ -263,19 +263,30 @@ def common_movie_ids_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(RawInputs(spark, folder)).ratings
+    """Write the staged ratings table."""
+    staged = Staged(RawInputs(spark, folder))
+    return write_and_read(staged.ratings, f"{new_run_folder(spark, 'staged')}/ratings")
 
 
 def stage_movies_query(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(RawInputs(spark, folder)).movies
+    """Write the staged movies table."""
+    staged = Staged(RawInputs(spark, folder))
+    return write_and_read(staged.movies, f"{new_run_folder(spark, 'staged')}/movies")
 
 
 def stage_people_query(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(RawInputs(spark, folder)).people
+    """Write the staged cast and crew tables; return both as one table."""
+    staged = Staged(RawInputs(spark, folder))
+    out = new_run_folder(spark, "staged")
+    cast = write_and_read(staged.cast(), f"{out}/cast")
+    crew = write_and_read(staged.crew(), f"{out}/crew")
+    return cast.unionByName(crew)
 
 
 def release_date_flags_query(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(RawInputs(spark, folder)).holidays
+    """Write the staged holidays table."""
+    staged = Staged(RawInputs(spark, folder))
+    return write_and_read(staged.holidays, f"{new_run_folder(spark, 'staged')}/holidays")
 
 
 def stage_inputs_query(spark: SparkSession, folder: str) -> DataFrame:

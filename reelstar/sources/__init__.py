@@ -1,6 +1,6 @@
 """Readers and writers. Every reader declares its schema."""
 
-from reelstar.sources.tables import RawInputs, read_raw, read_table, write_table
+from reelstar.sources.tables import RawInputs, read_raw, read_table, write_and_read, write_table
 from reelstar.sources.files import (
     read_credits_csv,
     read_docs_json_array,
@@ -16,6 +16,7 @@ __all__ = [
     "RawInputs",
     "read_raw",
     "read_table",
+    "write_and_read",
     "write_table",
     "read_credits_csv",
     "read_docs_json_array",

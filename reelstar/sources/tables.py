@@ -28,6 +28,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write a table (replacing an earlier version) and return it as read from storage.
+
+    The result's lineage starts at the written files, so later steps neither
+    recompute the table nor keep its whole plan.
+    """
+    write_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 @dataclass
 class RawInputs:
     """The raw inputs of the warehouse, each read lazily with its declared schema."""
