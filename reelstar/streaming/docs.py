@@ -59,10 +59,8 @@ def doc_quality_counts(spark: SparkSession, source: str, results: str, checkpoin
     return table.read()
 
 
-def append_fact_stream(
-    spark: SparkSession, source: str, star_folder: str, checkpoint: str, files_per_batch: int = 1
-) -> DataFrame:
-    """Turn arriving documents into fact rows against dimensions built once.
+def append_fact_writer(spark: SparkSession, source: str, star_folder: str, checkpoint: str, files_per_batch: int = 1):
+    """A stream writer turning arriving documents into fact rows against dimensions built once.
 
     ``star_folder`` holds the staged movies and common movie ids of the batch
     load. Each micro-batch's accepted ratings get ids ``epoch * 2^40 + 1..n`` and
@@ -82,10 +80,16 @@ def append_fact_stream(
         write_table(numbered, f"{star_folder}/star_fact/{RATINGS_PARTITION}={epoch}")
         write_table(fact_rejects(parsed, common, movies), f"{star_folder}/quarantine/fact_rejects/{RATINGS_PARTITION}={epoch}")
 
-    writer = (
+    return (
         read_doc_stream(spark, source, files_per_batch)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
-    run_to_end(writer)
+
+
+def append_fact_stream(
+    spark: SparkSession, source: str, star_folder: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Run :func:`append_fact_writer` over everything available; returns the fact table."""
+    run_to_end(append_fact_writer(spark, source, star_folder, checkpoint, files_per_batch))
     return read_table(spark, f"{star_folder}/star_fact").drop(RATINGS_PARTITION)
