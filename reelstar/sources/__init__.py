@@ -5,6 +5,7 @@ from reelstar.sources.files import (
     read_credits_csv,
     read_docs_json_array,
     read_docs_jsonl,
+    read_lens_csv,
     read_movies_csv,
     read_staged_movies_csv,
     read_users_csv,
@@ -21,6 +22,7 @@ __all__ = [
     "read_credits_csv",
     "read_docs_json_array",
     "read_docs_jsonl",
+    "read_lens_csv",
     "read_movies_csv",
     "read_staged_movies_csv",
     "read_users_csv",

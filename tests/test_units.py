@@ -337,3 +337,17 @@ def test_questions_agree_on_written_and_lazy_star(spark, data_root, scratch):
     assert normalized(browse.movie_overview(written).collect()) == normalized(browse.movie_overview(lazy).collect())
     audit = {(r.table_name, r.check, r.column): r.violations for r in star.star_key_audit(written).collect()}
     assert all(v == 0 for k, v in audit.items() if k != ("star_fact", "fk_missing", "user_id"))
+
+
+def test_flat_catalogue_csv_reads_float_ids(spark, scratch):
+    import os
+
+    from reelstar.sources import read_lens_csv
+
+    # Made-up catalogue rows for the test; one id printed as a float, one missing.
+    path = scratch.replace("file:", "") + "/links.csv"
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("movieId,imdbId,tmdbId\n1,114709,862.0\n2,113497,\n")
+    rows = sorted(tuple(r) for r in read_lens_csv(spark, path, "lens_links").collect())
+    assert rows == [(1, 114709, 862), (2, 113497, None)]
