@@ -7,9 +7,9 @@
                               [--years 1990 2010] [--rating 3.0 4.5] [--age-limit PG ...]
                               [--genre Drama ...] [--keyword ...] [--director ...]
 
-``load`` stages the inputs, builds and writes the star schema and fails when a
-table's row count differs from its source. ``answer`` and ``browse`` read a
-written warehouse. The session comes from ``SparkSession.builder`` and so from
+``load`` stages the inputs, builds and writes the star schema, fails when a
+table's row count differs from its source, and stores the movie overview.
+``answer`` reads the star tables and ``browse`` the stored overview. The session comes from ``SparkSession.builder`` and so from
 the usual ``spark-submit`` options; ``spark.checkpoint.dir`` must name a
 folder all executors share.
 """
@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         staging.run_staging(spark, args.inputs, args.out).show()
     elif args.command == "load":
         star.build_star_schema(spark, args.inputs, args.out).show()
+        browse.store_overview(star.WrittenStar(spark, args.out), args.out)
     elif args.command == "answer":
         written = star.WrittenStar(spark, args.warehouse)
         names = [args.question] if args.question else list(questions.QUESTIONS)
@@ -69,8 +70,7 @@ def main(argv: list[str] | None = None) -> int:
             genres=tuple(args.genre), keywords=tuple(args.keyword),
             sort_by=args.sort, ascending=args.ascending, limit=args.limit,
         )
-        overview = browse.movie_overview(star.WrittenStar(spark, args.warehouse))
-        browse.browse(overview, spec).show(args.limit, truncate=60)
+        browse.browse(browse.read_overview(spark, args.warehouse), spec).show(args.limit, truncate=60)
     return 0
 
 

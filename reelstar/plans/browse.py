@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions import derive
 from reelstar.plans.star import Star
+from reelstar.sources import read_table, write_and_read
 from reelstar.plans import staging
 from reelstar.plans import star as star_plan
 
@@ -185,6 +186,24 @@ def overview_order(by: str = "rating", ascending: bool = False) -> list[Column]:
     return [first, F.col("movie_id").asc(), F.col("director_name").asc_nulls_last()]
 
 
+OVERVIEW_TABLE = "movie_overview"
+
+
+def store_overview(star, folder: str) -> DataFrame:
+    """Write the overview next to the star tables and return it as stored.
+
+    The overview is small (one row per movie and director) but costs a pass
+    over the whole fact; storing it once per load lets every browse request
+    read it instead.
+    """
+    return write_and_read(movie_overview(star), f"{folder.rstrip('/')}/{OVERVIEW_TABLE}")
+
+
+def read_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview written by :func:`store_overview`."""
+    return read_table(spark, f"{folder.rstrip('/')}/{OVERVIEW_TABLE}")
+
+
 def sorted_overview(star) -> DataFrame:
     """The overview, best mean rating first."""
     return movie_overview(star).orderBy(*overview_order())
