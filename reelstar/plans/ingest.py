@@ -105,7 +105,11 @@ def parse_rating_lines(docs: DataFrame) -> DataFrame:
 
 def rating_line_rejects(docs: DataFrame) -> DataFrame:
     """Counting lines missing a movie, user or rating, with the first failing field."""
-    p = parsed_lines(docs)
+    return line_rejects(parsed_lines(docs))
+
+
+def line_rejects(p: DataFrame) -> DataFrame:
+    """Rejected lines among parsed counting lines (see :func:`parsed_lines`)."""
     reason = (
         F.when(F.col("tmdb_id").isNull(), "movie")
         .when(F.col("user_id").isNull(), "user")

@@ -20,6 +20,7 @@ from reelstar.session import new_run_folder
 from reelstar.sources import RawInputs, read_table, write_and_read, write_table
 
 STAGED_TABLES = ("ratings", "movies", "cast", "crew", "holidays")
+PARSED_LINES = "parsed_lines"
 
 # DuckDB: ids of movie records that are TMDB ids of parsed rating lines.
 COMMON_MOVIE_IDS_SQL = f"""
@@ -90,6 +91,13 @@ def common_movie_ids(movies: DataFrame, docs: DataFrame) -> DataFrame:
     return ids.join(rated, "tmdb_id", "left_semi")
 
 
+def common_ids_of_parsed(movies: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Distinct ids that are movie record ids and TMDB ids of parsed rating lines."""
+    rated = parsed.select("tmdb_id").where(F.col("tmdb_id").isNotNull()).distinct()
+    ids = movies.select(F.col("id").alias("tmdb_id")).where(F.col("tmdb_id").isNotNull()).distinct()
+    return ids.join(rated, "tmdb_id", "left_semi")
+
+
 def stage_ratings(parsed: DataFrame, common: DataFrame) -> DataFrame:
     """Parsed rating lines of common movies; repeats and incomplete rows are kept."""
     return parsed.join(common, "tmdb_id", "left_semi").select("user_id", "rating", "tmdb_id", "rated_at")
@@ -185,11 +193,7 @@ class Staged:
 
 
 class WrittenStaged(Staged):
-    """Staged tables read back from a folder written by :func:`run_staging`.
-
-    Parsed lines are still derived from the raw documents (a narrow scan), as
-    rejected ratings need the lines of movies that were not staged.
-    """
+    """Staged tables read back from a folder written by :func:`run_staging`."""
 
     def __init__(self, raw: RawInputs, folder: str):
         super().__init__(raw)
@@ -198,6 +202,10 @@ class WrittenStaged(Staged):
     def _read(self, name: str) -> DataFrame:
         return read_table(self.raw.spark, f"{self.folder}/{name}")
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return self._read(PARSED_LINES).select(*ingest.PARSED_COLUMNS)
+
     @cached_property
     def common(self) -> DataFrame:
         return self._read("common_ids")
@@ -228,19 +236,24 @@ class WrittenStaged(Staged):
 def run_staging(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFrame:
     """The staging job: read the raw sources, write five staged tables and two quarantines.
 
-    The common movie ids are written first: a small table whose file size lets
-    the planner broadcast it into the semi joins of the other tables. Every
-    table is replaced on a rerun. Returns one row per staged table with its
-    row count, counted from the written files.
+    The documents are parsed once, into ``parsed_lines`` (every counting line
+    with its fields and text); the common movie ids, the staged ratings and the
+    quarantine of bad lines are all read from that table, and the common ids
+    are written before the tables that join with them, so the planner sees a
+    small file it can broadcast. Every table is replaced on a rerun. Returns
+    one row per staged table with its row count, counted from the written files.
     """
     raw = RawInputs(spark, raw_folder)
     out = out_folder.rstrip("/")
-    write_table(common_movie_ids(raw.movies, raw.rating_docs), f"{out}/common_ids")
+    write_table(ingest.parsed_lines(raw.rating_docs), f"{out}/{PARSED_LINES}")
+    lines = read_table(spark, f"{out}/{PARSED_LINES}")
+    write_table(common_ids_of_parsed(raw.movies, lines), f"{out}/common_ids")
     staged = Staged(raw)
+    staged.parsed = lines.select(*ingest.PARSED_COLUMNS)
     staged.common = read_table(spark, f"{out}/common_ids")
     for name, df in staged.tables().items():
         write_table(df, f"{out}/{name}")
-    write_table(ingest.rating_line_rejects(raw.rating_docs), f"{out}/quarantine/rating_lines")
+    write_table(ingest.line_rejects(lines), f"{out}/quarantine/rating_lines")
     write_table(movies_plan.movie_json_rejects(raw.movies), f"{out}/quarantine/movies")
     counts = [read_table(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), "rows") for name in STAGED_TABLES]
