@@ -351,3 +351,18 @@ def test_flat_catalogue_csv_reads_float_ids(spark, scratch):
         fh.write("movieId,imdbId,tmdbId\n1,114709,862.0\n2,113497,\n")
     rows = sorted(tuple(r) for r in read_lens_csv(spark, path, "lens_links").collect())
     assert rows == [(1, 114709, 862), (2, 113497, None)]
+
+
+def test_command_line_load_answer_browse(spark, data_root, scratch, capsys):
+    import os
+
+    from reelstar.__main__ import main
+
+    folder = os.path.join(data_root, "sf0.001")
+    assert main(["load", "--inputs", folder, "--out", scratch]) == 0
+    assert main(["answer", "--warehouse", scratch, "--question", "q4_best_season"]) == 0
+    assert main(["browse", "--warehouse", scratch, "--sort", "title", "--ascending", "--limit", "5"]) == 0
+    out = capsys.readouterr().out
+    assert "star_fact" in out and "season" in out and "pos" in out
+    stored = browse.read_overview(spark, scratch)
+    assert stored.count() == browse.movie_overview(star.WrittenStar(spark, scratch)).count()
