@@ -366,3 +366,42 @@ def test_command_line_load_answer_browse(spark, data_root, scratch, capsys):
     assert "star_fact" in out and "season" in out and "pos" in out
     stored = browse.read_overview(spark, scratch)
     assert stored.count() == browse.movie_overview(star.WrittenStar(spark, scratch)).count()
+
+
+def test_stored_answers_follow_table_changes(spark, data_root, scratch):
+    import json
+    import os
+
+    from reelstar.plans import answers, questions
+
+    folder = os.path.join(data_root, "sf0.001")
+    wh, store = scratch + "/wh", scratch + "/answers"
+    star.write_star(star.Star.from_folder(spark, folder), wh)
+    first = {r.question: r.answer for r in answers.stored_question_answers(spark, wh, store).collect()}
+    again = {r.question: r.answer for r in answers.stored_question_answers(spark, wh, store).collect()}
+    assert first == again and set(first) == set(questions.QUESTIONS)
+    q4 = json.loads(first["q4_best_season"])
+    fresh = questions.best_season(star.WrittenStar(spark, wh)).first()
+    assert q4 == [{"season": fresh.season, "avg_rating": fresh.avg_rating}]
+    # Change the fact: keep only ratings below 3, then the answers must be recomputed.
+    kept = spark.read.parquet(wh + "/star_fact").where(F.col("rating_value") < 3)
+    kept.write.mode("overwrite").parquet(wh + "/star_fact_low")
+    spark.read.parquet(wh + "/star_fact_low").write.mode("overwrite").parquet(wh + "/star_fact")
+    changed = {r.question: r.answer for r in answers.stored_question_answers(spark, wh, store).collect()}
+    q1 = json.loads(changed["q1_high_budget_rates_higher"])[0]
+    fresh_q1 = questions.high_budget_comparison(star.WrittenStar(spark, wh).fact_rows).first()
+    assert q1["high_mean"] == fresh_q1.high_mean and q1["other_mean"] == fresh_q1.other_mean
+    assert q1["high_mean"] is None or q1["high_mean"] < 3
+
+
+def test_row_number_person_keys(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    s = star.Star.from_folder(spark, folder)
+    compat = star.star_fact_compat(s).select("movie_id", "crew_id", "cast_id").distinct().collect()
+    crew_ids = {r.id for r in s.bridge_crew.select("id").collect()}
+    cast_ids = {r.id for r in s.bridge_cast.select("id").collect()}
+    for r in compat:
+        assert r.crew_id == (r.movie_id if r.movie_id in crew_ids else None)
+        assert r.cast_id == (r.movie_id if r.movie_id in cast_ids else None)
