@@ -8,6 +8,7 @@ answer is returned only while the fingerprint is unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,7 +85,7 @@ def stored_question_answers(spark: SparkSession, star_folder: str, store_folder:
     try:
         stored = read_table(spark, f"{store_folder}/current").where(F.col("fingerprint") == fp)
         have = {r.question for r in stored.select("question").collect()}
-    except Exception:
+    except AnalysisException:  # no answers stored yet
         stored, have = spark.createDataFrame([], store_schema), set()
     star = WrittenStar(spark, star_folder)
     fresh = []
