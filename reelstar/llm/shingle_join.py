@@ -121,16 +121,21 @@ def signatures(found: np.ndarray, level: np.ndarray, rare: int, join: ShingleJoi
     return np.unique(np.concatenate(keys))
 
 
-def _parity(found: np.ndarray) -> np.ndarray:
-    """A bit for each of 64 * _PARITY_WORDS hash cells: whether it holds an odd number of shingles.
+def _parity(found: np.ndarray, words: int) -> np.ndarray:
+    """A bit for each of 64 * words hash cells: whether it holds an odd number of shingles.
 
     Shingles that two sets share cancel out, so two sketches differ in at most
     as many bits as the sets differ in shingles.
     """
-    cells = np.bincount((found >> np.uint64(8)).astype(np.int64) & (64 * _PARITY_WORDS - 1), minlength=64 * _PARITY_WORDS)
+    cells = np.bincount((found >> np.uint64(8)).astype(np.int64) & (64 * words - 1), minlength=64 * words)
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
+def _wide_parity(found: np.ndarray) -> np.ndarray:
+    """A sketch with two to four bits a shingle, for a power of two of words."""
+    return _parity(found, 1 << (len(found) // 32).bit_length())
+
+
 def _list_column(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *(p.view(np.int64) for p in parts)])))
@@ -144,21 +149,22 @@ def _indexed(docs: DataFrame, join: ShingleJoin, id_col: str, text: str) -> Data
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, sketches, keys = [], [], [], []
+            sizes, prints, sketches, wide, keys = [], [], [], [], []
             for found in shingle_sets(batch.column(1), join.words):
                 sizes.append(len(found))
                 prints.append((int(np.bitwise_xor.reduce(mix(found + np.uint64(1)))), int(mix(found).sum(dtype=np.uint64))))
-                sketches.append(_parity(found))
+                sketches.append(_parity(found, _PARITY_WORDS))
+                wide.append(_wide_parity(found))
                 keys.append(signatures(found, levels[(found >> shift).astype(np.int64)], rare, join) if len(found) else found)
             pairs = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             sketch = np.array(sketches, np.int64).reshape(-1, _PARITY_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), *(pa.array(sketch[:, k]) for k in range(_PARITY_WORDS)), _list_column(keys)],
-                ["id", "n", "set_a", "set_b", *parity, "keys"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), *(pa.array(sketch[:, k]) for k in range(_PARITY_WORDS)), _list_column(wide), _list_column(keys)],
+                ["id", "n", "set_a", "set_b", *parity, "wide", "keys"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    columns = f"id {kind}, n bigint, set_a bigint, set_b bigint, {', '.join(f'{p} bigint' for p in parity)}, keys array<bigint>"
+    columns = f"id {kind}, n bigint, set_a bigint, set_b bigint, {', '.join(f'{p} bigint' for p in parity)}, wide array<bigint>, keys array<bigint>"
     return docs.select(id_col, text).mapInArrow(index, columns)
 
 
@@ -175,9 +181,21 @@ def _possible(join: ShingleJoin) -> Column:
     return sizes & (apart * (100 + join.percent) <= (100 - join.percent) * (a("n") + b("n")))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, join: ShingleJoin, id_col: str, text: str, folder: str) -> DataFrame:
+def _close(join: ShingleJoin) -> Column:
+    """The necessary condition again on rows a and b with wide sketches; the longer is folded to the shorter's size."""
+    a, b = F.col("a.wide"), F.col("b.wide")
+    short = F.least(F.size(a), F.size(b))
+    word = lambda sketch, k: F.aggregate(F.sequence(k, F.size(sketch) - 1, short), F.lit(0).cast("bigint"), lambda x, i: x.bitwiseXOR(F.get(sketch, i)))
+    apart = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0), lambda n, k: n + F.bit_count(word(a, k).bitwiseXOR(word(b, k))))
+    return apart * (100 + join.percent) <= (100 - join.percent) * (F.col("a.n") + F.col("b.n"))
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, join: ShingleJoin, id_col: str, text: str, folder: str) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets are linked."""
-    pairs = write_and_read(pairs.distinct(), f"{folder}/pairs")
+    pairs = write_and_read(pairs.distinct(), f"{folder}/candidates")
+    sketches = sketches.select("id", "n", "wide")
+    near = pairs.join(sketches.alias("b"), F.col("b") == F.col("b.id")).join(sketches.alias("a"), F.col("a") == F.col("a.id"))
+    pairs = write_and_read(near.where(_close(join)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), f"{folder}/pairs")
     involved = write_and_read(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{folder}/involved")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,19 +230,19 @@ def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin(), id
     firsts = write_and_read(indexed.where("n > 0").groupBy(*same_set).agg(F.min("id").alias("first")), f"{folder}/sets")
     parity = [f"p{k}" for k in range(_PARITY_WORDS)]
 
-    one_each = indexed.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    one_each = write_and_read(indexed.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi"), f"{folder}/one-each")
     entries = one_each.select("id", F.explode("keys").alias("key"))
-    shared = (
-        entries.groupBy("key").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"), F.min("id").alias("centre"))
-        .where("members > 1").groupBy("members", "who", "centre").agg(F.min("key").alias("key"))
-    )
-    shared = write_and_read(shared.select("key", "centre"), f"{folder}/shared")
-    entries = write_and_read(entries.join(shared, "key"), f"{folder}/entries")
+    shared = write_and_read(entries.groupBy("key").count().where("count > 1").select("key"), f"{folder}/shared")
+    entries = write_and_read(entries.join(shared, "key"), f"{folder}/shared-entries")
+    # Near copies share many keys with the same members; one of those keys is enough.
+    members = entries.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("centre"))
+    distinct = write_and_read(members.groupBy("members", "who", "centre").agg(F.min("key").alias("key")).select("key", "centre"), f"{folder}/distinct")
+    entries = write_and_read(entries.join(distinct, "key"), f"{folder}/entries")
 
     sketch = one_each.select("id", "n", *parity)
     spokes = entries.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     spokes = spokes.join(sketch.alias("b"), F.col("b") == F.col("b.id")).join(sketch.alias("a"), F.col("a") == F.col("a.id"))
-    linked = _verified(spokes.where(_possible(join)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), docs, join, id_col, text, f"{folder}/spokes")
+    linked = _verified(spokes.where(_possible(join)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), one_each, docs, join, id_col, text, f"{folder}/spokes")
 
     groups = connected_components(linked)
     rows = entries.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -232,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin(), id
     rows = write_and_read(rows.join(open_keys, "key", "left_semi").join(sketch, "id"), f"{folder}/open")
     across = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
     rest = rows.alias("a").join(rows.alias("b"), across & _possible(join)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    linked = linked.union(_verified(rest, docs, join, id_col, text, f"{folder}/rest"))
+    linked = linked.union(_verified(rest, one_each, docs, join, id_col, text, f"{folder}/rest"))
 
     groups = connected_components(linked).withColumnRenamed("id", "first")
     by_set = firsts.join(groups, "first", "left").select(*same_set, F.coalesce("component", "first").alias("component"))
