@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstar.llm.segments import SegmentIds, distinct_segments, put_together
+from reelstar.llm.segments import SegmentIds, distinct_segments, put_together, slices
 from reelstar.sources.tables import read_table
 
 SPACE = "▁"
@@ -214,7 +214,7 @@ def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text") -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in slices(batches):
             ids, bounds = codec.encode(batch.column(at))
             decoded = codec.decode(ids, bounds)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))

@@ -7,7 +7,7 @@ encoding every text, with the same ids.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,13 @@ import pyarrow as pa
 from reelstar.llm.words import text_buffer
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to bound what a worker holds at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def distinct_segments(texts: pa.Array, lower: bool = False, punctuation: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct segments, the segment number at every place, and n + 1 offsets of texts into those.
 
@@ -48,7 +55,7 @@ def distinct_segments(texts: pa.Array, lower: bool = False, punctuation: bool =
 class SegmentIds:
     """Ids of segments, remembered from batch to batch, so that a common word is encoded once per worker."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], most: int = 500_000):
         self.encode, self.most = encode, most
         self.places: dict[str, int] = {}
         self.ids: pa.ListArray | None = None

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstar.llm.segments import SegmentIds, distinct_segments, put_together
+from reelstar.llm.segments import SegmentIds, distinct_segments, put_together, slices
 from reelstar.session import new_run_folder
 from reelstar.sources.tables import read_table
 
@@ -165,7 +165,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str, end_id:
             }
             return pa.RecordBatch.from_pydict(row)
 
-        for batch in batches:
+        for batch in slices(batches):
             names = batch.column(0)
             missing = names.null_count
             ids, bounds = encoder.encode(batch.column(1))
