@@ -31,6 +31,8 @@ from reelstar.sources.tables import read_table, write_and_read
 _SUBCLASSES = 16
 #: Words of 64 bits in a set's parity sketch.
 _PARITY_WORDS = 16
+#: Up to this size the sketches of unlike sets differ in clearly more bits than those of linked ones may.
+_SHORT_SKETCH = 1500
 _COUNT_CHUNKS = 64
 
 
@@ -132,8 +134,8 @@ def _parity(found: np.ndarray, words: int) -> np.ndarray:
 
 
 def _wide_parity(found: np.ndarray) -> np.ndarray:
-    """A sketch with two to four bits a shingle, for a power of two of words."""
-    return _parity(found, 1 << (len(found) // 32).bit_length())
+    """For a set too large for the short sketch to tell apart: two to four bits a shingle, a power of two of words."""
+    return _parity(found, 1 << (len(found) // 32).bit_length()) if len(found) > _SHORT_SKETCH else np.zeros(0, np.int64)
 
 
 def _list_column(parts: list[np.ndarray]) -> pa.Array:
@@ -182,12 +184,12 @@ def _possible(join: ShingleJoin) -> Column:
 
 
 def _close(join: ShingleJoin) -> Column:
-    """The necessary condition again on rows a and b with wide sketches; the longer is folded to the shorter's size."""
+    """The necessary condition again on rows a and b with wide sketches; the longer is folded to the shorter's size. Pairs without them pass."""
     a, b = F.col("a.wide"), F.col("b.wide")
     short = F.least(F.size(a), F.size(b))
     word = lambda sketch, k: F.aggregate(F.sequence(k, F.size(sketch) - 1, short), F.lit(0).cast("bigint"), lambda x, i: x.bitwiseXOR(F.get(sketch, i)))
     apart = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0), lambda n, k: n + F.bit_count(word(a, k).bitwiseXOR(word(b, k))))
-    return apart * (100 + join.percent) <= (100 - join.percent) * (F.col("a.n") + F.col("b.n"))
+    return F.when(short == 0, True).otherwise(apart * (100 + join.percent) <= (100 - join.percent) * (F.col("a.n") + F.col("b.n")))
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, join: ShingleJoin, id_col: str, text: str, folder: str) -> DataFrame:
