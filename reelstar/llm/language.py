@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstar.llm.words import blocks, text_buffer
+from reelstar.llm.words import blocks, slices, text_buffer
 from reelstar.session import new_run_folder
 from reelstar.sources.tables import read_table, write_and_read
 
@@ -85,7 +85,7 @@ def fit_text_model(labelled: DataFrame, label: str = "lang", text: str = "text",
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), 1 << _BITS), np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             of = np.array([languages.index(x) for x in batch.column(0).to_pylist()], np.int64)
             at = 0
             for codes, bounds, _ in _trigrams(batch.column(1)):
@@ -106,7 +106,7 @@ def _with_text_evidence(docs: DataFrame, model: TextModel, text: str) -> DataFra
     at, kept = docs.columns.index(text), [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores, read = [], []
             for codes, bounds, letters in _trigrams(batch.column(at)):
                 total = np.zeros((len(codes) + 1, len(model.languages)))

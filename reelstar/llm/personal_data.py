@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstar.llm.words import slices
 from reelstar.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "iban")
@@ -123,7 +124,7 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             spans = [[vars(s) for s in find_spans(t.as_py())] for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*(c for k, c in enumerate(batch.columns) if k != at), pa.array(spans, kind)], [*kept, "spans"])
 
@@ -135,7 +136,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text", least: float = 0.5)
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = (t.as_py() for t in batch.column(at))
             clean = [masked(t, s, least) if (s := find_spans(t)) else t for t in texts]
             yield batch.set_column(at, batch.schema.field(at), pa.array(clean, batch.schema.field(at).type))

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstar.llm.segments import SegmentIds, distinct_segments, put_together, slices
+from reelstar.llm.segments import SegmentIds, distinct_segments, put_together
+from reelstar.llm.words import slices
 from reelstar.sources.tables import read_table
 
 SPACE = "▁"

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm.words import mix, shingle_sets
+from reelstar.llm.words import mix, shingle_sets, slices
 from reelstar.operators.components import connected_components
 from reelstar.session import new_run_folder
 from reelstar.sources.tables import read_table, write_and_read
@@ -70,7 +70,7 @@ def _frequency_levels(docs: DataFrame, join: ShingleJoin, text: str) -> np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for found in shingle_sets(batch.column(0), join.words):
                 np.add.at(counts, (found >> shift).astype(np.int64), 1)
         if counts.any():
@@ -150,7 +150,7 @@ def _indexed(docs: DataFrame, join: ShingleJoin, id_col: str, text: str) -> Data
     parity = [f"p{k}" for k in range(_PARITY_WORDS)]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, prints, sketches, wide, keys = [], [], [], [], []
             for found in shingle_sets(batch.column(1), join.words):
                 sizes.append(len(found))
@@ -201,7 +201,7 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, join: Shin
     involved = write_and_read(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{folder}/involved")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), _list_column(list(shingle_sets(batch.column(1), join.words)))], ["id", "shingles"])
 
     kind = docs.schema[id_col].dataType.simpleString()

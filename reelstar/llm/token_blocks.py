@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstar.llm.segments import SegmentIds, distinct_segments, put_together, slices
+from reelstar.llm.segments import SegmentIds, distinct_segments, put_together
+from reelstar.llm.words import slices
 from reelstar.session import new_run_folder
 from reelstar.sources.tables import read_table
 

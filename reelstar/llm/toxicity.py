@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstar.llm.words import blocks, span_hashes, text_buffer, word_spans
+from reelstar.llm.words import blocks, slices, span_hashes, text_buffer, word_spans
 from reelstar.sources.tables import read_table
 
 #: Words are runs of letters and digits; every byte beyond ASCII counts as a letter.
@@ -149,7 +149,7 @@ def with_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text") ->
                 yield float(-np.expm1(clean[first] - clean[last])), spans
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores, spans = zip(*score(batch.column(at))) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays([*(c for k, c in enumerate(batch.columns) if k != at), pa.array(scores, pa.float64()), pa.array(spans, kind)], [*kept, "score", "offending"])
 
