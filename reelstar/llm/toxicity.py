@@ -57,13 +57,18 @@ def _sentences(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple[np.n
         yield part, ends, np.searchsorted(ends, bounds, side="right"), words, np.searchsorted(ends, starts, side="right")
 
 
-def _telling_words(words: np.ndarray, docs: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
+def _telling_words(texts: pa.Array, toxic: np.ndarray, most: int) -> np.ndarray:
     """Words that occur in toxic documents more often than chance explains, at most ``most`` of them."""
-    names, of = np.unique(words, return_inverse=True)
-    seen = np.unique(docs * len(names) + of)
-    docs, of = seen // max(1, len(names)), seen % max(1, len(names))
-    n = np.bincount(of, minlength=len(names)).astype(float)
-    bad = np.bincount(of, weights=toxic[docs], minlength=len(names))
+    parts, at = [], 0
+    for _, _, bounds, words, sentence in _sentences(texts, None):
+        names, of = np.unique(words, return_inverse=True)
+        docs = np.searchsorted(bounds, sentence, side="right") - 1
+        seen = np.unique(docs * len(names) + of)
+        docs, of = seen // max(1, len(names)) + at, seen % max(1, len(names))
+        parts.append((names, np.bincount(of, minlength=len(names)), np.bincount(of, weights=toxic[docs], minlength=len(names))))
+        at += len(bounds) - 1
+    names, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    n, bad = (np.bincount(of, weights=np.concatenate([p[k] for p in parts]), minlength=len(names)) for k in (1, 2))
     rate = toxic.mean()
     surprise = (bad - n * rate) / np.sqrt(n * rate * (1 - rate) + 1e-9)
     order = np.argsort(-surprise)[:most]
@@ -78,13 +83,7 @@ def fit_sentence_model(texts: pa.Array, toxic: np.ndarray, most_words: int = 200
     if not toxic.any():
         return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
     toxic = toxic.astype(float)
-    words, docs, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-    for _, _, bounds, found, sentence in _sentences(texts, None):
-        words.append(found)
-        docs.append(at + np.searchsorted(bounds, sentence, side="right") - 1)
-        at += len(bounds) - 1
-    known = _telling_words(np.concatenate(words), np.concatenate(docs), toxic, most_words)
-
+    known = _telling_words(texts, toxic, most_words)
     word, sentence_of, doc_of, plain, at, sentences = [], [], [], [], 0, 0
     for _, _, bounds, found, sentence in _sentences(texts, known):
         pairs = np.unique(np.stack([sentence, found]), axis=1) if len(found) else np.zeros((2, 0), np.int64)
@@ -113,7 +112,7 @@ def fit_sentence_model(texts: pa.Array, toxic: np.ndarray, most_words: int = 200
     return SentenceModel(known, values[:-1], float(values[-1]))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, usable: Column, most: int = 15_000) -> tuple[pa.Array, np.ndarray]:
+def training_sample(docs: DataFrame, labels: DataFrame, usable: Column, most: int = 12_000) -> tuple[pa.Array, np.ndarray]:
     """Texts and labels (0 or 1) of about ``most`` labelled documents with distinct texts, chosen by a hash of the text."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").where(usable)
     share = min(1.0, most / max(1, known.count()))
