@@ -6,7 +6,7 @@ whose joined text is in the vocabulary, ordered by score; the best pair
 until no pair is left. Characters outside the vocabulary become byte pieces.
 No piece has a space after another character and none holds a line feed, so
 segments between those places are encoded independently, each distinct segment
-once per worker. The agendas of all short segments advance together as
+once per task. The agendas of all short segments advance together as
 arrays; a long segment has a heap. Every distinct segment is checked against
 the sentencepiece library.
 """
@@ -215,11 +215,13 @@ def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text") -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
+        codec.known = SegmentIds(codec._segment_ids, most=200_000)  # an idle worker keeps no texts
         for batch in slices(batches):
             ids, bounds = codec.encode(batch.column(at))
             decoded = codec.decode(ids, bounds)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*(c for k, c in enumerate(batch.columns) if k != at), lists, decoded.cast(pa.string())], [*kept, "ids", "decoded"])
+        codec.known = SegmentIds(codec._segment_ids)
 
     schema = StructType(docs.select(*kept).schema.fields + StructType.fromDDL("ids array<int>, decoded string").fields)
     return docs.mapInArrow(run, schema)

@@ -46,7 +46,7 @@ def distinct_segments(texts: pa.Array, lower: bool = False, punctuation: bool =
 
 
 class SegmentIds:
-    """Ids of segments, remembered from batch to batch, so that a common word is encoded once per worker."""
+    """Ids of segments, remembered from batch to batch, so that a common word is encoded once."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], most: int = 500_000):
         self.encode, self.most = encode, most
