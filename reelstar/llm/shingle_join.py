@@ -264,15 +264,17 @@ def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin(), id
 def one_of_each_group(docs: DataFrame, join: ShingleJoin = ShingleJoin(), id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    All columns stay. Rows with a null id stay as they are. If the kept id
-    occurs in several rows, one of them stays.
+    All columns stay. Rows with a null id stay as they are. Of an id that
+    occurs in several rows, one row stays. The ids that go are fewer than
+    those that stay, so the texts are joined with the former.
     """
-    groups = near_duplicate_groups(docs, join, id_col, text)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).agg(F.count("*").alias("rows_of_id"))
-    kept = write_and_read(kept, new_run_folder(docs.sparkSession, "kept"))
-    single = docs.join(kept.where("rows_of_id = 1").select(id_col), id_col, "left_semi")
-    repeated = docs.join(kept.where("rows_of_id > 1").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
-    return single.unionByName(repeated).unionByName(docs.where(F.col(id_col).isNull())).select(*docs.columns)
+    folder = new_run_folder(docs.sparkSession, "one-of-each")
+    groups = near_duplicate_groups(docs, join, id_col, text).where(F.col(id_col).isNotNull())
+    ids = groups.groupBy(id_col).agg(F.count("*").alias("rows"), F.max(F.col(id_col) == F.col("component_id")).alias("stays"))
+    special = write_and_read(ids.where("rows > 1 or not stays"), folder)
+    single = docs.join(special.select(id_col), id_col, "left_anti")
+    repeated = docs.join(special.where("stays").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def shingle_join_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     for first, last, hashes, bounds in word_hashes(texts):
         joined = hashes.copy()
         for k in range(1, words):
-            joined[: len(hashes) - k] = joined[: len(hashes) - k] * factor + hashes[k:]
+            whole = max(0, len(hashes) - k)
+            joined[:whole] = joined[:whole] * factor + hashes[k:]
         joined = mix(joined)
         for i in range(last - first):
             lo, hi = bounds[i], bounds[i + 1]
@@ -124,9 +125,9 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 found = np.sort(joined[lo : hi - words + 1])
                 yield found[np.append(True, found[1:] != found[:-1])]
             elif hi > lo:
-                whole = np.uint64(hi - lo)
-                for h in hashes[lo:hi]:
-                    whole = np.uint64((int(whole) * int(factor) + int(h)) & 0xFFFFFFFFFFFFFFFF)
-                yield mix(np.array([whole]))
+                every = hi - lo
+                for h in hashes[lo:hi].tolist():
+                    every = (int(every) * int(factor) + h) & 0xFFFFFFFFFFFFFFFF
+                yield mix(np.array([every], np.uint64))
             else:
                 yield np.zeros(0, np.uint64)
