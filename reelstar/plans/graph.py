@@ -2,8 +2,8 @@
 
 Two people are linked when they appear in the same credits row. Rather than
 emitting every pair of people of a movie (a cast of 150 gives 11,175 pairs),
-the graph is kept bipartite, person–movie, which has the same connected
-components; labels spread by alternating per-movie and per-person minimums.
+each person is linked with one person of the movie, which gives the same
+connected components.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions import parse
+from reelstar.operators.components import connected_components
 from reelstar.plans import _sql
 from reelstar.plans.credits import distinct_credits
 from reelstar.schemas import CAST_LIST, CREW_LIST
 from reelstar.sources import RawInputs
 
-MAX_ROUNDS = 100
-
 _DISTINCT_CREDITS = "(SELECT DISTINCT * FROM credits)"
 _IDS = "'[{\"id\":\"BIGINT\"}]'"
 
@@ -58,32 +57,20 @@ def person_movie_edges(credits: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per person: the smallest person id reachable through shared movies.
+def collaboration_components(edges: DataFrame) -> DataFrame:
+    """Per person: the smallest person id reachable through shared movies, over any number of movies.
 
-    Each round takes, per movie, the smallest label of its people and then,
-    per person, the smallest label of their movies; both are map-side
-    combined aggregates. Labels are checkpointed every round, and the loop
-    stops when no label changes.
+    Each person of a movie is linked with the movie's smallest person id,
+    which connects the same people as all pairs of the cast would.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        movie_min = edges.join(labels, "person_id").groupBy("movie_id").agg(F.min("label").alias("m_label"))
-        spread = edges.join(movie_min, "movie_id").groupBy("person_id").agg(F.min("m_label").alias("new_label"))
-        nxt = labels.join(spread, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.col("changed")).limit(1).count()
-        labels = nxt.select("person_id", "label")
-        if not changed:
-            break
-    return labels.select("person_id", F.col("label").alias("component"))
+    lowest = edges.groupBy("movie_id").agg(F.min("person_id").alias("lowest"))
+    linked = connected_components(edges.join(lowest, "movie_id").select("person_id", "lowest"), "person_id", "lowest")
+    people = edges.select("person_id").distinct()
+    return people.join(linked.toDF("person_id", "component"), "person_id", "left").select("person_id", F.coalesce("component", "person_id").alias("component"))
 
 
 def person_collaboration_components(credits: DataFrame) -> DataFrame:
-    return connected_components(person_movie_edges(credits))
+    return collaboration_components(person_movie_edges(credits))
 
 
 def person_collaboration_components_query(spark: SparkSession, folder: str) -> DataFrame:

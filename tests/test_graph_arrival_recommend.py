@@ -33,15 +33,15 @@ def test_components_equal_union_find(spark, data_root):
     for p in {e.person_id for e in edges}:
         groups.setdefault(find(p), []).append(p)
     expected = {p: min(members) for members in groups.values() for p in members}
-    got = {r.person_id: r.component for r in graph.connected_components(graph.person_movie_edges(credits)).collect()}
+    got = {r.person_id: r.component for r in graph.collaboration_components(graph.person_movie_edges(credits)).collect()}
     assert got == expected
 
 
-def test_components_on_a_chain(spark):
-    # Made-up credits: a chain 1-2 (movie 10), 2-3 (movie 11), and a lone person 9 (movie 12).
-    edges = spark.createDataFrame([(10, 1), (10, 2), (11, 2), (11, 3), (12, 9)], "movie_id bigint, person_id bigint")
-    got = {r.person_id: r.component for r in graph.connected_components(edges).collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 9: 9}
+def test_components_on_a_long_chain(spark):
+    # Made-up credits: people k and k + 1 share movie k for 300 movies; person 999 is alone in movie 500.
+    edges = [(k, k + d) for k in range(1, 301) for d in (0, 1)]
+    got = graph.collaboration_components(spark.createDataFrame([*edges, (500, 999)], "movie_id bigint, person_id bigint"))
+    assert {r.person_id: r.component for r in got.collect()} == {**dict.fromkeys(range(1, 302), 1), 999: 999}
 
 
 def test_lateness_equals_running_max(spark):
