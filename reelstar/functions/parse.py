@@ -22,6 +22,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Epoch seconds of the years 1 to 9999, the timestamps Spark can hold.
+TIMESTAMP_SECONDS = (-62135596800, 253402300799)
+
+
 def finite_double(c) -> Column:
     """Text to DOUBLE; NULL when it is not a number or not finite ('nan', 'inf')."""
     x = _col(c).try_cast("double")
@@ -29,8 +33,8 @@ def finite_double(c) -> Column:
 
 
 def lenient_bigint(c) -> Column:
-    """Number text to BIGINT through DOUBLE, so '862.0' gives 862; NULL when not a number."""
-    return finite_double(c).cast("bigint")
+    """Number text to BIGINT through DOUBLE, so '862.0' gives 862; NULL when not a number or out of range."""
+    return finite_double(c).try_cast("bigint")
 
 
 def counts_as_rating(line) -> Column:
@@ -47,7 +51,7 @@ def rating_line_fields(line) -> dict[str, Column]:
     return {
         "rating": finite_double(rating),
         "user_id": lenient_bigint(user),
-        "rated_at": F.timestamp_seconds(at.cast("bigint")),
+        "rated_at": F.timestamp_seconds(F.when(at.between(*TIMESTAMP_SECONDS), at).try_cast("bigint")),
     }
 
 

@@ -21,7 +21,6 @@ from reelstar.sources import RawInputs
 
 NUM_FEATURES = 1 << 18
 TEST_SHARE_MOD = 5  # movies whose id hash falls in bucket 0 of 5 are held out
-MIN_TRAIN_POSITIVES = 5
 
 
 def overview_features(movies: DataFrame) -> DataFrame:
@@ -42,8 +41,7 @@ def genre_from_overview(staged_movies: DataFrame, threshold: float = 0.5) -> Dat
     base = staged_movies.select("tmdb_id", "overview", F.coalesce("genres", F.array().cast("array<string>")).alias("genres"))
     feats = overview_features(base).withColumn("split", F.when(is_test, "test").otherwise("train")).cache()
     train = feats.where(F.col("split") == "train")
-    counts = train.select(F.explode(F.array_distinct("genres")).alias("g")).groupBy("g").count()
-    labels = sorted(r.g for r in counts.where(F.col("count") >= MIN_TRAIN_POSITIVES).collect())
+    labels = sorted(r.g for r in train.select(F.explode("genres").alias("g")).where("g is not null").distinct().collect())
     hits = []
     scored = feats
     for i, genre in enumerate(labels):

@@ -405,3 +405,11 @@ def test_row_number_person_keys(spark, data_root):
     for r in compat:
         assert r.crew_id == (r.movie_id if r.movie_id in crew_ids else None)
         assert r.cast_id == (r.movie_id if r.movie_id in cast_ids else None)
+
+
+def test_out_of_range_numbers_in_rating_lines_give_null(spark):
+    # Made-up lines with numbers no id or time can have.
+    lines = ["Rated 4.0 by user 1e30 at 964982703.0", "Rated 4.0 by user 12.0 at 99999999999999999.0", "Rated 4.0 by user 99999999999999999999999 at 5.0"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    rows = df.select(*(c.alias(n) for n, c in parse.rating_line_fields("line").items())).collect()
+    assert rows[1].user_id == 12 and rows[1].rated_at is None and rows[2].user_id is None
