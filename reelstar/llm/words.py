@@ -51,10 +51,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, to bound what a worker holds at a time."""
+    """The same rows in smaller batches, to bound what a worker holds at a time.
+
+    After each slice Arrow returns its unused memory, which a worker would
+    otherwise keep through the stages that follow.
+    """
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
+            pa.default_memory_pool().release_unused()
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
