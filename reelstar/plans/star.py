@@ -341,6 +341,10 @@ class Star:
         return people.select("name", F.col("tmdb_id").alias("movie_id")).distinct()
 
 
+#: Partition column of the stored fact: 0 for the load, then one number per streamed batch.
+FACT_PARTITION = "batch"
+
+
 @dataclass
 class WrittenStar:
     """Star tables read back from a folder written by :func:`write_star`."""
@@ -349,7 +353,8 @@ class WrittenStar:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}", schemas.STAR[name])
+        stored = read_table(self.spark, f"{self.folder}/{name}", schemas.STAR[name])
+        return stored.select(*schemas.STAR[name].fieldNames())
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.STAR:
@@ -364,9 +369,16 @@ class WrittenStar:
 
 
 def write_star(star: Star, folder: str, tables=STAR_TABLES) -> None:
-    """Write star tables (all by default), each replacing an earlier version."""
+    """Write star tables (all by default), each replacing an earlier version.
+
+    The fact is written as partition 0; documents that arrive later add partitions.
+    """
     for name in tables:
-        write_table(star.table(name), f"{folder}/{name}")
+        if name == "star_fact":
+            fact = star.table(name).withColumn(FACT_PARTITION, F.lit(0))
+            fact.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(FACT_PARTITION).parquet(f"{folder}/{name}")
+        else:
+            write_table(star.table(name), f"{folder}/{name}")
 
 
 def write_quarantine(star: Star, folder: str) -> None:

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from reelstar import schemas
 from reelstar.operators.ids import with_sequence_ids
 from reelstar.plans import ingest
-from reelstar.plans.star import fact_rejects, fact_rows
+from reelstar.plans.star import FACT_PARTITION, WrittenStar, fact_rejects, fact_rows
 from reelstar.sources import read_table, write_table
-from reelstar.streaming.sinks import VersionedTable, replace_sink, run_to_end
-
-RATINGS_PARTITION = "batch"
+from reelstar.streaming.sinks import BatchTable, batch_sink, run_to_end
 
 
 def read_doc_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,37 +46,34 @@ def ingest_rating_docs(spark: SparkSession, source: str, table: str, checkpoint:
 
 def doc_quality_counts(spark: SparkSession, source: str, results: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Running counts of rating, rejected and ignored lines and empty documents."""
-    counts = ingest.line_kind_counts(read_doc_stream(spark, source, files_per_batch))
-    table = VersionedTable(spark, results)
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace_sink(table))
-    )
-    run_to_end(writer)
+    table = BatchTable(spark, results, "kind string, count bigint", lambda rows: rows.groupBy("kind").agg(F.sum("count").alias("count")))
+    docs = read_doc_stream(spark, source, files_per_batch)
+    run_to_end(docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch_sink(table, ingest.line_kind_counts)))
     return table.read()
 
 
 def append_fact_writer(spark: SparkSession, source: str, star_folder: str, checkpoint: str, files_per_batch: int = 1):
-    """A stream writer turning arriving documents into fact rows against dimensions built once.
-
-    ``star_folder`` holds the staged movies and common movie ids of the batch
-    load. Each micro-batch's accepted ratings get ids ``epoch * 2^40 + 1..n`` and
-    go to ``star_fact/batch=<epoch>``; rejects go to the quarantine the same
-    way. A replayed epoch overwrites its own folder only, so a restart never
-    duplicates rows.
+    """A stream writer adding the ratings of arriving documents to the fact of a loaded warehouse.
+
+    ``star_folder`` is the output folder of the load, whose staged movies and
+    common movie ids are used. The loaded fact is partition 0; micro-batch
+    ``epoch`` writes partition ``epoch + 1`` with ids from
+    ``(epoch + 1) * 2^40 + 1``, above the loaded ones. Rejects go to
+    ``quarantine/streamed_rejects`` the same way. A replayed batch overwrites its
+    own folders only, so a restart never duplicates rows.
     """
-    movies = read_table(spark, f"{star_folder}/staged_movies")
-    common = read_table(spark, f"{star_folder}/common_ids")
+    movies = read_table(spark, f"{star_folder}/staged/movies")
+    common = read_table(spark, f"{star_folder}/staged/common_ids")
 
     def write(batch: DataFrame, epoch: int) -> None:
+        part = epoch + 1
         parsed = ingest.parse_rating_lines(batch)
         rows = fact_rows(parsed.select("user_id", "rating", "tmdb_id", "rated_at"), movies)
         numbered = with_sequence_ids(rows, "id").withColumn(
-            "id", F.col("id") + F.lit(epoch).cast("bigint") * F.lit(1 << 40)
+            "id", F.col("id") + F.lit(part << 40)
         )
-        write_table(numbered, f"{star_folder}/star_fact/{RATINGS_PARTITION}={epoch}")
-        write_table(fact_rejects(parsed, common, movies), f"{star_folder}/quarantine/fact_rejects/{RATINGS_PARTITION}={epoch}")
+        write_table(numbered, f"{star_folder}/star_fact/{FACT_PARTITION}={part}")
+        write_table(fact_rejects(parsed, common, movies), f"{star_folder}/quarantine/streamed_rejects/{FACT_PARTITION}={part}")
 
     return (
         read_doc_stream(spark, source, files_per_batch)
@@ -92,4 +87,4 @@ def append_fact_stream(
 ) -> DataFrame:
     """Run :func:`append_fact_writer` over everything available; returns the fact table."""
     run_to_end(append_fact_writer(spark, source, star_folder, checkpoint, files_per_batch))
-    return read_table(spark, f"{star_folder}/star_fact").drop(RATINGS_PARTITION)
+    return WrittenStar(spark, star_folder).fact
