@@ -8,7 +8,7 @@ sources and answers analytical questions and browse requests over it.
 Layout:
   sources/    readers and writers with declared schemas
   functions/  column expressions (parsing, flags, labels)
-  operators/  reusable DataFrame operators (sequence ids, latest-per-key, sketches)
+  operators/  reusable DataFrame operators (sequence ids, latest-per-key, components)
   plans/      the staging job, the star-schema job, questions, browse, analytics
   streaming/  Structured Streaming jobs over arriving documents and ratings
 """

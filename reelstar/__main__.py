@@ -1,16 +1,28 @@
 """Command line: run the warehouse jobs.
 
+    python -m reelstar import --files <folder> --out <folder>
     python -m reelstar stage  --inputs <folder> --out <folder>
     python -m reelstar load   --inputs <folder> --out <folder>
     python -m reelstar answer --warehouse <folder> [--question NAME]
     python -m reelstar browse --warehouse <folder> [--sort rating|title|release_date] [--ascending]
                               [--years 1990 2010] [--rating 3.0 4.5] [--age-limit PG ...]
                               [--genre Drama ...] [--keyword ...] [--director ...]
+    python -m reelstar options --warehouse <folder>
+    python -m reelstar append --warehouse <folder> --docs <folder>
+    python -m reelstar audit --warehouse <folder>
+    python -m reelstar truncate --warehouse <folder>
 
+``import`` turns JSON and CSV files into the inputs of the load.
 ``load`` stages the inputs, builds and writes the star schema, fails when a
 table's row count differs from its source, and stores the movie overview.
-``answer`` reads the star tables and ``browse`` the stored overview. The session comes from ``SparkSession.builder`` and so from
-the usual ``spark-submit`` options; ``spark.checkpoint.dir`` must name a
+``answer`` answers the questions from the star tables, or from stored answers
+while those tables are unchanged. ``browse`` reads the stored overview and
+``options`` lists the values its filters can take. ``append`` adds the ratings
+of documents that arrived in a folder since the last call; a new ``load``
+replaces them, so its inputs have to hold those documents too. ``audit`` counts
+key violations and ``truncate`` empties the star tables.
+
+The session comes from ``SparkSession.builder`` and so from the usual ``spark-submit`` options; ``spark.checkpoint.dir`` must name a
 folder all executors share.
 """
 
@@ -20,15 +32,24 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="reelstar", description="movie-ratings star-schema warehouse")
     sub = p.add_subparsers(dest="command", required=True)
+    i = sub.add_parser("import")
+    i.add_argument("--files", required=True, help="folder holding rating_docs.json, movies.csv, credits.csv and users.csv")
+    i.add_argument("--out", required=True, help="folder for the <table>.parquet inputs")
     for name in ("stage", "load"):
         s = sub.add_parser(name)
         s.add_argument("--inputs", required=True, help="folder holding <table>.parquet inputs")
         s.add_argument("--out", required=True, help="output folder")
+    for name in ("options", "audit", "truncate"):
+        sub.add_parser(name).add_argument("--warehouse", required=True)
+    d = sub.add_parser("append")
+    d.add_argument("--warehouse", required=True)
+    d.add_argument("--docs", required=True, help="folder where documents arrive as Parquet files")
     a = sub.add_parser("answer")
     a.add_argument("--warehouse", required=True)
     a.add_argument("--question", default=None)
@@ -49,19 +70,32 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"reelstar-{args.command}").getOrCreate()
-    from reelstar.plans import browse, questions, staging, star
+    from reelstar.plans import answers, browse, staging, star
+    from reelstar.sources import import_raw_files
+    from reelstar.streaming.docs import append_fact_stream
 
-    if args.command == "stage":
+    if args.command == "import":
+        import_raw_files(spark, args.files, args.out)
+    elif args.command == "stage":
         staging.run_staging(spark, args.inputs, args.out).show()
     elif args.command == "load":
         star.build_star_schema(spark, args.inputs, args.out).show()
         browse.store_overview(star.WrittenStar(spark, args.out), args.out)
+    elif args.command == "append":
+        append_fact_stream(spark, args.docs, args.warehouse, f"{args.warehouse}/checkpoints/documents")
+        browse.store_overview(star.WrittenStar(spark, args.warehouse), args.warehouse)
+    elif args.command == "truncate":
+        star.truncate_star_tables(spark, args.warehouse).show()
+        browse.store_overview(star.WrittenStar(spark, args.warehouse), args.warehouse)
+    elif args.command == "audit":
+        star.star_key_audit(star.WrittenStar(spark, args.warehouse)).show(100, truncate=False)
+    elif args.command == "options":
+        overview = browse.read_overview(spark, args.warehouse)
+        for options in (browse.option_directors, browse.option_genres, browse.option_keywords, browse.option_age_limits_years):
+            options(overview).show(1000, truncate=False)
     elif args.command == "answer":
-        written = star.WrittenStar(spark, args.warehouse)
-        names = [args.question] if args.question else list(questions.QUESTIONS)
-        for name in names:
-            print(name)
-            questions.QUESTIONS[name](written).show(truncate=False)
+        found = answers.stored_question_answers(spark, args.warehouse, f"{args.warehouse}/answers")
+        found.where(F.col("question") == args.question if args.question else F.lit(True)).show(truncate=False)
     elif args.command == "browse":
         spec = browse.BrowseSpec(
             years=tuple(args.years) if args.years else None,

@@ -76,14 +76,16 @@ def strict_date(c) -> Column:
 def parse_json_list(c, element_schema: str) -> Column:
     """Parse a JSON list-of-objects cell; NULL unless the text is a valid JSON array of objects.
 
-    ``from_json`` alone turns a single object into a one-element list and turns
-    a list of scalars into NULL only sometimes, so the array length check makes
-    the rule exact: the text must be a JSON array and every element an object.
+    ``from_json`` alone turns a single object into a one-element list, lets null
+    elements through and stops reading at the closing bracket. So the text must
+    be an array by itself, and also count as one element between two others,
+    which fails when anything follows the bracket.
     """
     s = _col(c)
     parsed = F.from_json(s, element_schema)
     is_array = F.json_array_length(s).isNotNull()
-    return F.when(is_array & parsed.isNotNull(), parsed)
+    is_alone = F.json_array_length(F.concat(F.lit("[0,"), s, F.lit(",0]"))) == 3
+    return F.when(is_array & is_alone & ~F.exists(parsed, lambda element: element.isNull()), parsed)
 
 
 def names_of(parsed_list) -> Column:

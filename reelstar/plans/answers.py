@@ -21,10 +21,12 @@ from reelstar.sources import read_table, write_table
 
 ANSWER_ROWS = "array<struct<rank:int,cast_member_name:string,high_rated_movie_count:bigint>>"
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 def rows_to_json(df: DataFrame) -> DataFrame:
     """Each row as one JSON object text (column ``json``)."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("json"))
+    return df.select(F.to_json(F.struct(*df.columns), _KEEP_NULLS).alias("json"))
 
 
 def json_to_rows(texts: DataFrame, schema: T.StructType) -> DataFrame:
@@ -45,7 +47,7 @@ def answer_as_json_array(answer: DataFrame, order_by: list[str] | None = None) -
         arr = F.transform(packed, lambda x: x["__r"])
     else:
         arr = F.collect_list(rows)
-    return answer.agg(F.to_json(arr).alias("answer"))
+    return answer.agg(F.to_json(arr, _KEEP_NULLS).alias("answer"))
 
 
 def star_fingerprint(spark: SparkSession, folder: str) -> DataFrame:

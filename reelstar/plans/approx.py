@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.operators.sketch import frequent_items
 from reelstar.plans.catalogue import genre_list
 from reelstar.sources import RawInputs
 
@@ -33,8 +32,9 @@ def approx_rating_quantiles(lens_ratings: DataFrame, lens_movies: DataFrame, acc
 
 
 def approx_top_rated_movies(lens_ratings: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The k most-rated movies from bounded per-task frequency summaries."""
-    return frequent_items(lens_ratings, "movieId", k, capacity)
+    """The k most-rated movies from a frequency sketch that tracks ``capacity`` movies at most."""
+    top = lens_ratings.where("movieId is not null").agg(F.expr(f"approx_top_k(movieId, {k}, {capacity})").alias("top"))
+    return top.select(F.inline("top").alias("movieId", "count_estimate")).orderBy(F.desc("count_estimate"), "movieId")
 
 
 def approx_distinct_raters_query(spark: SparkSession, folder: str) -> DataFrame:

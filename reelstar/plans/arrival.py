@@ -1,10 +1,11 @@
 """How late ratings arrive.
 
-Arrival order is the order of rows in the input files (file split order, then
-row order within a split). A rating's lateness is how far its timestamp lies
-behind the newest timestamp that arrived before it. The running maximum is
-computed per input split plus the maximum of all earlier splits, a small
-table with one row per split, so no step orders all rows in one task.
+Arrival order is the order of the input files by name, then of the rows in a
+file. A rating's lateness is how far its timestamp lies behind the newest
+timestamp that arrived before it. The rows are range-partitioned in that order;
+the running maximum is computed per partition plus the maximum of all earlier
+partitions, a small table with one row each, so no step orders all rows in one
+task.
 """
 
 from __future__ import annotations
@@ -20,13 +21,24 @@ LATENESS_CLASSES = (("on_time", 0), ("up_to_1h", 3600), ("up_to_1d", 86400), ("u
 BEYOND = "over_10d"
 
 
+def in_arrival_order(stored: DataFrame) -> DataFrame:
+    """Rows read from files, ordered by file name and place in the file.
+
+    Spark itself hands out file splits by size, so partition order says nothing about arrival.
+    """
+    keys = {"__file": F.col("_metadata.file_path"), "__at": F.col("_metadata.row_index")}
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored.select("*", *[c.alias(name) for name, c in keys.items()])
+    return placed.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys).drop(*keys)
+
+
 def arrival_lateness(ratings: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Each rating with ``lateness``: newest earlier timestamp minus its own, 0 when not behind."""
+    """Each rating of an ordered table with ``lateness``: newest earlier timestamp minus its own, 0 when not behind."""
     tagged = ratings.withColumn("__pos", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright("__pos", _PART_BITS)
     per_split = tagged.groupBy(part.alias("__part")).agg(F.max(ts).alias("__split_max"))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per input split: bounded by the number of splits.
+    # One row per partition.
     before = per_split.select("__part", F.max("__split_max").over(earlier).alias("__before"))
     within = Window.partitionBy("__part").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.col("__before"), F.max(ts).over(within))
@@ -54,4 +66,4 @@ def late_arrival_report(ratings: DataFrame) -> DataFrame:
 
 
 def late_arrival_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    return late_arrival_report(RawInputs(spark, folder).lens_ratings)
+    return late_arrival_report(in_arrival_order(RawInputs(spark, folder).lens_ratings))

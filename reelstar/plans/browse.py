@@ -246,7 +246,7 @@ def browse_filter(spec: BrowseSpec) -> Column:
     out = F.lit(True)
     for p in preds:
         out = out & p
-    return F.coalesce(out, F.lit(False))
+    return out
 
 
 def display_columns() -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 from reelstar.sources.tables import RawInputs, read_raw, read_table, write_and_read, write_table
 from reelstar.sources.files import (
+    import_raw_files,
     read_credits_csv,
     read_docs_json_array,
     read_docs_jsonl,
@@ -19,6 +20,7 @@ __all__ = [
     "read_table",
     "write_and_read",
     "write_table",
+    "import_raw_files",
     "read_credits_csv",
     "read_docs_json_array",
     "read_docs_jsonl",

@@ -58,6 +58,16 @@ def test_lateness_equals_running_max(spark):
     assert sum(report.values()) == len(ts)
 
 
+def test_arrival_follows_file_names_not_sizes(spark, scratch):
+    # Made-up ratings: a small file that arrives first, then a much larger and newer one.
+    for name, times in (("a", range(100)), ("b", range(1000, 21000))):
+        rows = spark.createDataFrame([(1, 1, 1.0, t) for t in times], schemas.LENS_RATINGS)
+        rows.coalesce(1).write.parquet(f"{scratch}/part={name}")
+    stored = spark.read.schema(schemas.LENS_RATINGS).parquet(f"{scratch}/part=a", f"{scratch}/part=b")
+    late = arrival.arrival_lateness(arrival.in_arrival_order(stored))
+    assert late.count() == 20100 and late.where("lateness > 0").count() == 0
+
+
 def test_prediction_quality_counts_and_baseline(spark, data_root):
     lr = RawInputs(spark, os.path.join(data_root, "sf0.001")).lens_ratings
     out = recommend.rating_prediction_quality(lr).first()

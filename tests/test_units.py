@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelstar import schemas
 from reelstar.functions import derive, parse
 from reelstar.operators.ids import with_sequence_ids
-from reelstar.operators.sketch import frequent_items
 from reelstar.plans import approx, browse, catalogue, credits, ingest, movies, staging, star
 from reelstar.sources import (
     read_docs_json_array,
@@ -234,15 +233,10 @@ def test_latest_and_merge_are_idempotent(spark, scratch):
     assert sorted(tuple(x) for x in merged.collect()) == sorted((k[0], k[1], v[0], v[1]) for k, v in latest.items())
 
 
-def test_frequent_items_against_brute_force(spark):
-    rows = [(1,)] * 300 + [(2,)] * 200 + [(i,) for i in range(3, 600)] + [(7,)] * 50
-    df = spark.createDataFrame(rows, "movieId bigint").repartition(4)
-    top = frequent_items(df, "movieId", 3, capacity=50).collect()
-    n = len(rows)
-    true = {1: 300, 2: 200, 7: 51}
-    assert [r.movieId for r in top] == [1, 2, 7]
-    for r in top:
-        assert true[r.movieId] - n / 51 <= r.count_estimate <= true[r.movieId]
+def test_most_rated_movies_have_exact_counts_while_all_are_tracked(spark):
+    rows = [(1,)] * 300 + [(2,)] * 200 + [(i,) for i in range(3, 600)] + [(7,)] * 50 + [(None,)] * 400
+    top = approx.approx_top_rated_movies(spark.createDataFrame(rows, "movieId bigint").repartition(4), 3)
+    assert [tuple(r) for r in top.collect()] == [(1, 300), (2, 200), (7, 51)]
 
 
 def test_approx_distinct_and_quantiles_within_bounds(spark):
@@ -362,10 +356,15 @@ def test_command_line_load_answer_browse(spark, data_root, scratch, capsys):
     assert main(["load", "--inputs", folder, "--out", scratch]) == 0
     assert main(["answer", "--warehouse", scratch, "--question", "q4_best_season"]) == 0
     assert main(["browse", "--warehouse", scratch, "--sort", "title", "--ascending", "--limit", "5"]) == 0
+    assert main(["options", "--warehouse", scratch]) == 0
+    assert main(["audit", "--warehouse", scratch]) == 0
     out = capsys.readouterr().out
-    assert "star_fact" in out and "season" in out and "pos" in out
+    assert "star_fact" in out and "season" in out and "pos" in out and "Drama" in out and "fk_missing" in out
     stored = browse.read_overview(spark, scratch)
-    assert stored.count() == browse.movie_overview(star.WrittenStar(spark, scratch)).count()
+    rows = stored.count()
+    assert rows == browse.movie_overview(star.WrittenStar(spark, scratch)).count() > 0
+    assert main(["truncate", "--warehouse", scratch]) == 0
+    assert browse.read_overview(spark, scratch).count() == 0
 
 
 def test_stored_answers_follow_table_changes(spark, data_root, scratch):
@@ -413,3 +412,40 @@ def test_out_of_range_numbers_in_rating_lines_give_null(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     rows = df.select(*(c.alias(n) for n, c in parse.rating_line_fields("line").items())).collect()
     assert rows[1].user_id == 12 and rows[1].rated_at is None and rows[2].user_id is None
+
+
+def test_json_lists_hold_objects_alone(spark):
+    # Deliberately malformed lists for the test, after two sound ones.
+    sound = ['[{"name":"a"}]', " [ ] "]
+    bad = ['[{"name":"a"}] xyz', '[{"name":"a"}, null]', "[null]", '{"name":"a"}', '[{"name":"a"}],[]', '[{"name":"a"}]] [[1]', '[{"name":"a"}', "", None]
+    df = spark.createDataFrame([(x,) for x in sound + bad], "cell string").coalesce(1)
+    got = [r[0] for r in df.select(parse.parse_json_list("cell", "array<struct<name:string>>")).collect()]
+    assert [[e.name for e in x] for x in got[:2]] == [["a"], []]
+    assert got[2:] == [None] * len(bad)
+
+
+def test_raw_files_are_read_by_column_name(spark, scratch):
+    import json
+    import os
+
+    from reelstar.sources import RawInputs, import_raw_files
+
+    # Made-up rows; the columns stand in another order than declared, one is unknown.
+    given = {
+        "movies": {"budget": "30000000", "extra": "x", "id": "862", "runtime": "81.0", "title": "A, B"},
+        "credits": {"crew": "[]", "cast": "[]", "title": "A", "movie_id": "862.0"},
+        "users": {"age": "31", "gender": "F", "user_id": "5", "nationality": "Peru"},
+    }
+    os.makedirs(f"{scratch}/files".replace("file:", ""))
+    for name, row in given.items():
+        row |= {f.name: "" for f in schemas.RAW[name].fields if f.name not in row}
+        with open(f"{scratch}/files/{name}.csv".replace("file:", ""), "w", encoding="utf-8") as file:
+            file.write(",".join(row) + "\n" + ",".join(f'"{v}"' if v else "" for v in row.values()) + "\n")
+    with open(f"{scratch}/files/rating_docs.json".replace("file:", ""), "w", encoding="utf-8") as file:
+        json.dump([{"movie": "A", "ratings": ["x", "y"]}, {"movie": "B"}], file)
+    import_raw_files(spark, f"{scratch}/files", f"{scratch}/inputs")
+    raw = RawInputs(spark, f"{scratch}/inputs")
+    movie = raw.movies.first()
+    assert (movie.id, movie.budget, movie.runtime, movie.title, movie.revenue) == (862, "30000000", 81.0, "A, B", None)
+    assert tuple(raw.credits.first()) == (862, "A", "[]", "[]") and tuple(raw.users.first()) == (5, "Peru", "F", 31)
+    assert sorted(r.movie for r in raw.rating_docs.collect()) == ["A", "B"]
