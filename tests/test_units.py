@@ -449,3 +449,19 @@ def test_raw_files_are_read_by_column_name(spark, scratch):
     assert (movie.id, movie.budget, movie.runtime, movie.title, movie.revenue) == (862, "30000000", 81.0, "A, B", None)
     assert tuple(raw.credits.first()) == (862, "A", "[]", "[]") and tuple(raw.users.first()) == (5, "Peru", "F", 31)
     assert sorted(r.movie for r in raw.rating_docs.collect()) == ["A", "B"]
+
+
+def test_key_audit_counts_planted_faults(spark, scratch):
+    # Made-up tables: user 1 twice, a user without id, and a fact row of a user and a movie that are missing.
+    def rows(name, *given):
+        fields = schemas.STAR[name].fieldNames()
+        return spark.createDataFrame([tuple(row.get(f) for f in fields) for row in given], schemas.STAR[name])
+
+    given = {"dim_user": [{"id": 1}, {"id": 1}, {"id": None}], "star_fact": [{"id": 1, "user_id": 1}, {"id": 2, "user_id": 9, "movie_id": 5}]}
+    for name in star.STAR_TABLES:
+        rows(name, *given.get(name, [])).write.parquet(f"{scratch}/{name}")
+    audit = star.star_key_audit(star.WrittenStar(spark, scratch)).where("violations > 0").collect()
+    assert {(r.table_name, r.check, r.column): r.violations for r in audit} == {
+        ("dim_user", "pk_null", "id"): 1, ("dim_user", "pk_duplicate", "id"): 1,
+        ("star_fact", "fk_missing", "user_id"): 1, ("star_fact", "fk_missing", "movie_id"): 1,
+    }
