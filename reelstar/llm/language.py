@@ -7,6 +7,10 @@ the texts say: how often each declared value goes with each language, and a
 prior per host, smoothed towards its site, that towards its address suffix,
 and that towards the whole corpus, so that a host with few pages borrows from
 its parents.
+
+A text may also be in none of the languages: ``other`` is one more outcome.
+Its evidence is how far the text's trigrams fall short of what any mixture of
+the known languages would give them.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ _BITS = 15
 _WEIGHT = 0.25
 #: A parent's prior weighs as much as this many documents.
 _PARENT_WEIGHT = 5.0
+#: The outcome for texts that fit no known language.
+OTHER = "other"
 
 
 def _letters() -> np.ndarray:
@@ -64,12 +70,29 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 @dataclass(frozen=True)
 class TextModel:
-    """Log-likelihood of hashed trigrams per language."""
+    """Log-likelihood of hashed trigrams per language.
+
+    The last column of ``weights`` is for OTHER: its lead over the language
+    that likes the trigram best.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
 
 
+def _lead_of_other(chances: np.ndarray) -> np.ndarray:
+    """Per trigram, the lead of OTHER over the best language, from trigram chances per language.
+
+    OTHER gives every trigram the same log-likelihood. It lies midway between
+    what texts of the known languages reach and what unknown ones do: each
+    language in turn as the others see it, and trigrams at random.
+    """
+    logs = np.log(chances)
+    best = logs.max(axis=0)
+    unknown = [best.mean(), *(own @ np.delete(logs, k, axis=0).max(axis=0) for k, own in enumerate(chances) if len(chances) > 1)]
+    return (np.mean(chances @ best) + np.mean(unknown)) / 2 - best
+
+
 def fit_text_model(labelled: DataFrame, label: str = "lang", text: str = "text", per_language: int = 3000) -> TextModel:
     """Count trigrams per label on about ``per_language`` rows of each, chosen by a hash of their text.
 
@@ -98,24 +121,25 @@ def fit_text_model(labelled: DataFrame, label: str = "lang", text: str = "text",
     totals = np.ones((len(languages), 1 << _BITS))
     for row in sample.mapInArrow(count, "language bigint, counts binary").toLocalIterator():
         totals[row["language"]] += np.frombuffer(row["counts"], np.int64)
-    return TextModel(languages, np.log(totals / totals.sum(axis=1, keepdims=True)).T.astype(np.float32))
+    chances = totals / totals.sum(axis=1, keepdims=True)
+    return TextModel(languages, np.vstack([np.log(chances), _lead_of_other(chances)]).T.astype(np.float32))
 
 
 def _with_text_evidence(docs: DataFrame, model: TextModel, text: str) -> DataFrame:
-    """All columns but the text, then ``evidence`` (log-likelihood per language, best 0) and ``letters`` (their bytes in the text)."""
-    at, kept = docs.columns.index(text), [c for c in docs.columns if c != text]
+    """All columns but the text, then ``evidence`` (log-likelihood per language, best 0, and of OTHER) and ``letters`` (their bytes in the text)."""
+    at, kept, size = docs.columns.index(text), [c for c in docs.columns if c != text], len(model.languages) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             scores, read = [], []
             for codes, bounds, letters in _trigrams(batch.column(at)):
-                total = np.zeros((len(codes) + 1, len(model.languages)))
+                total = np.zeros((len(codes) + 1, size))
                 np.cumsum(model.weights[codes], axis=0, dtype=np.float64, out=total[1:])
                 scores.append(total[bounds[1:]] - total[bounds[:-1]])
                 read.append(letters)
-            found = np.concatenate(scores) * _WEIGHT if scores else np.zeros((0, len(model.languages)))
-            found -= found.max(axis=1, keepdims=True, initial=-np.inf) if len(found) else 0
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), len(model.languages)).cast(pa.list_(pa.float64()))
+            found = np.concatenate(scores) * _WEIGHT if scores else np.zeros((0, size))
+            found[:, :-1] -= found[:, :-1].max(axis=1, keepdims=True, initial=-np.inf) if len(found) else 0
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), size).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*(c for k, c in enumerate(batch.columns) if k != at), lists, pa.array(np.concatenate(read) if read else [], pa.int64())], [*kept, "evidence", "letters"])
 
     return docs.mapInArrow(run, StructType(docs.select(*kept).schema.fields + StructType.fromDDL("evidence array<double>, letters bigint").fields))
@@ -132,10 +156,11 @@ def identify_languages(docs: DataFrame, model: TextModel, text: str, declared: C
 
     ``declared`` is the language a document claims; ``places`` says where it
     comes from, from narrow to wide. Null counts as a value of its own in
-    both. A text without letters gives no evidence: its language and
+    both. A text that fits none of the model's languages has the language
+    OTHER. A text without letters gives no evidence: its language and
     probability are null.
     """
-    spark, size = docs.sparkSession, len(model.languages)
+    spark, size = docs.sparkSession, len(model.languages) + 1
     levels = [f"place{k}" for k in range(len(places))]
     named = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), declared.alias("declared"), *(p.alias(n) for p, n in zip(places, levels)))
     named = named.fillna("", subset=["declared", *levels])
@@ -162,7 +187,7 @@ def identify_languages(docs: DataFrame, model: TextModel, text: str, declared: C
     joined = scored.join(claims, "declared", "left")
     joined = joined.join(prior, levels, "left") if prior is not None else joined.withColumn("parent", whole)
     fused = F.transform(F.arrays_zip("evidence", "claim", "parent"), lambda z: z["evidence"] + z["claim"] + F.log(z["parent"]))
-    names = F.array(*map(F.lit, model.languages))
+    names = F.array(*map(F.lit, (*model.languages, OTHER)))
     best = lambda values: F.get(names, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
     known = joined.withColumn("chance", F.when(F.col("letters") > 0, _normal(fused)))
     return known.select(
@@ -175,7 +200,7 @@ def identify_languages(docs: DataFrame, model: TextModel, text: str, declared: C
 
 def identify_pages(pages: DataFrame, model: TextModel) -> DataFrame:
     """Languages of web pages (page_id, url, html), from visible text, the declared markup language and the address."""
-    visible = F.regexp_replace("html", r"(?is)<(script|style)\b[^>]*+>.*?</\1\s*>|<!--.*?-->|<[^>]*+>", " ")
+    visible = F.regexp_replace("html", r"(?is)<(script|style)\b[^>]*+>.*?</\1\s*>|<!--.*?-->|<[^>]*+>|&(?:amp|lt|gt|quot|apos|nbsp|copy|middot);", " ")
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z]+)", 1))
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     site, suffix = F.substring_index(host, ".", -3), F.substring_index(host, ".", -1)
@@ -185,13 +210,13 @@ def identify_pages(pages: DataFrame, model: TextModel) -> DataFrame:
 def without_unknown_language(docs: DataFrame, model: TextModel | None = None, least: float = 0.5) -> DataFrame:
     """Documents (doc_id, text, lang, source) whose language is identified with probability ``least`` or more.
 
-    Leaves out texts without letters and texts that fit no language better
-    than the others together. ``lang`` is the declared language and ``source``
+    Leaves out texts without letters, texts in none of the model's languages
+    and texts that fit no language better than the others together. ``lang`` is the declared language and ``source``
     the host. Without a model one is fitted on the documents themselves. All
     columns stay; so do rows with a null id.
     """
     found = identify_languages(docs, model or fit_text_model(docs), "text", F.col("lang"), [F.col("source")], "doc_id")
-    rejected = found.where(F.coalesce("probability", F.lit(0.0)) < least).select("doc_id").distinct()
+    rejected = found.where((F.coalesce("probability", F.lit(0.0)) < least) | (F.col("language") == OTHER)).select("doc_id").distinct()
     rejected = write_and_read(rejected, new_run_folder(docs.sparkSession, "language-rejected"))
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 

@@ -121,6 +121,28 @@ def test_language_by_text_and_by_host(spark):
     assert {r.doc_id for r in language.without_unknown_language(docs).collect()} == {*range(40), 90}
 
 
+def test_texts_in_no_known_language_are_left_out(spark):
+    # Made-up sentences of common words; the Polish, Russian and random ones claim to be English.
+    random = np.random.default_rng(5)
+    words = {
+        "en": "the people of this town have always been free to speak their mind about what they think is right and wrong".split(),
+        "de": "die menschen dieser stadt haben immer schon frei gesagt was sie über recht und unrecht denken und nicht geschwiegen".split(),
+    }
+    known = [(" ".join(random.choice(words[l], 60)), l) for l in ("en", "de") * 150]
+    mixed = [(" ".join(random.choice(words["en"] + words["de"], 60)), "en")]
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью."
+    noise = ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz    "), 1500)) for _ in range(5)]
+    rows = [(k, t, l, "host") for k, (t, l) in enumerate([*known, *mixed, *((t, "en") for t in (polish, russian, *noise))])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    model = language.fit_text_model(docs.where("doc_id < 300"))
+    for fitted in (model, None):
+        assert {r.doc_id for r in language.without_unknown_language(docs, fitted).collect()} == set(range(301))
+    pages = docs.where("doc_id >= 299").selectExpr("doc_id page_id", "'http://a.example/' url", "concat('<html lang=en><p>', text, '</p>') html")
+    found = {r.page_id: r.language for r in language.identify_pages(pages, model).collect()}
+    assert found[299] == "de" and found[300] in ("en", "de") and {found[k] for k in range(301, 308)} == {language.OTHER}
+
+
 def test_toxic_sentences_are_located():
     # Made-up insults among neutral sentences.
     texts = pa.array([f"Fine day {k}. " + ("You zork! " if k % 4 == 0 else "") + "All good." for k in range(200)])
