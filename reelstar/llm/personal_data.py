@@ -28,7 +28,9 @@ _NUMERIC = re.compile(r"\+?[0-9][0-9 .()+-]*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Z0-9])")
+#: Written in one piece, or as printed: in groups of four, the last one shorter or not.
+_IBAN = re.compile(r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Z0-9])")
+_IBAN_LEAST = 15
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: Words before a span that make its kind more or less likely.
@@ -78,6 +80,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", past)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    found = _IBAN.search(text)
+    while found:
+        (start, end), past = found.span(), found.start() + 4
+        # Groups that follow an account may look like more of it, so shorter ends are tried too.
+        while end > start and len(account := text[start:end].replace(" ", "")) >= _IBAN_LEAST:
+            if mod_97(account):
+                yield start, end
+                past = end
+                break
+            end = text.rfind(" ", start, end)
+        found = _IBAN.search(text, past)
+
+
 def _score(text: str, kind: str, start: int) -> float:
     before = text[max(0, start - _CONTEXT_CHARS) : start].lower()
     score = _PRIOR[kind] + 0.1 * any(w in before for w in _FOR[kind]) - 0.3 * any(w in before for w in _AGAINST.get(kind, ()))
@@ -100,7 +116,7 @@ def find_spans(text: str | None) -> list[Span]:
             found["card"] += [span for span, digits in cards if 16 <= len(digits) <= 19 and luhn(digits)]
         if "+" in run[0]:
             found["phone"] += [m.span() for m in _PHONE.finditer(text, start, end) if 8 <= len(_NOT_DIGIT.sub("", m[0])) <= 15]
-    found["iban"] = [m.span() for m in _IBAN.finditer(text) if mod_97(m[0])]
+    found["iban"] = list(_accounts(text))
     return [Span(kind, a, b, _score(text, kind, a)) for kind in KINDS for a, b in found[kind]]
 
 

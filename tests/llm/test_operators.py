@@ -95,6 +95,17 @@ def test_personal_data_spans_and_masks():
     assert personal_data.find_spans(None) == personal_data.find_spans("") == []
 
 
+def test_bank_accounts_are_found_as_printed():
+    # Published example accounts; the one that ends in 01 is made up and fails its checksum.
+    accounts = ["DE89 3704 0044 0532 0130 00", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"]
+    text = "Pay {} or {} FROM {} NOW, ROOM AB12 {} then {}; not DE89 3704 0044 0532 0130 01".format(*accounts)
+    spans = [s for s in personal_data.find_spans(text) if s.kind == "iban"]
+    assert [text[s.start : s.end] for s in spans] == accounts
+    assert personal_data.masked(text, spans, 0.5) == "Pay [iban] or [iban] FROM [iban] NOW, ROOM AB12 [iban] then [iban]; not DE89 3704 0044 0532 0130 01"
+    grouped = "AB12 " + accounts[0]
+    assert personal_data.masked(grouped, personal_data.find_spans(grouped), 0.5) == "AB12 [iban]"
+
+
 def test_secret_scan_reads_each_content_once(spark, scratch):
     # Made-up secrets.
     rows = [(1, 'é token = "abcdef123"'), (2, 'é token = "abcdef123"'), (3, None), (4, "AKIA" + "A1" * 8), (5, "0123456789abcdef01234567")]
