@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar.llm import language, mixing, near_vectors, personal_data, pieces, secret_scan, shingle_join, token_blocks, toxicity, vector_search
 
@@ -162,6 +163,12 @@ def test_toxic_sentences_are_located():
     assert len(toxicity.fit_sentence_model(texts, np.zeros(200, int)).words) == 0
 
 
+def test_toxicity_learns_from_up_to_15000_documents(spark):
+    docs = spark.range(14_000).selectExpr("id doc_id", "concat('text ', id) text")
+    texts, toxic = toxicity.training_sample(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic"), F.lit(True))
+    assert len(texts) == len(toxic) == 14_000
+
+
 def _vectors(spark):
     random = np.random.default_rng(3)
     base = random.standard_normal((40, 8))
