@@ -5,7 +5,8 @@ meets every bucket. Its queries bring a score that k rows already reach; over
 the lengths of query and bucket this is the cosine a row of that bucket needs.
 Above 1 the bucket is skipped. A high cosine confines each coordinate of a
 row to a narrow range, so rows are filtered by the query's largest coordinate;
-a low one only sets a least length. What is left is multiplied out.
+a low one only sets a least length. What is left is multiplied out. Among
+vectors of equal length a low cosine leaves nothing to skip.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from reelstar.sources.tables import read_table, write_and_read
 BLOCK_ROWS = 4096
 #: From this cosine on, a coordinate's range is narrow enough to filter by.
 _COORDINATE_COSINE = 0.7
+#: Queries that are multiplied out together, over the rows long enough for any of them.
+_TOGETHER = 256
 _EXACT = float(1 << 53)
 
 
@@ -80,14 +83,20 @@ def bucket_matches(query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray
     with np.errstate(divide="ignore", invalid="ignore"):
         cosine = np.where(own * longest > 0, least / (own * longest), np.where(least > 0, np.inf, -np.inf))
         unit = rows / np.where(lengths > 0, lengths, 1)[:, None]
+        shortest = np.where(own > 0, least / own, -np.inf)
     slack = 1e-9
     wide = np.flatnonzero(cosine < _COORDINATE_COSINE)
-    all_scores = products(queries[wide], rows)
-    at = {int(q): i for i, q in enumerate(wide)}
+    wide = wide[np.argsort(shortest[wide])]
+    scored = {}
+    for first in range(0, len(wide), _TOGETHER):
+        part = wide[first : first + _TOGETHER]
+        long = np.flatnonzero(lengths >= shortest[part[0]] * (1 - slack))
+        scored |= {int(q): (long, found) for q, found in zip(part, products(queries[part], rows[long]))}
     for q in np.flatnonzero(cosine <= 1 + slack):
-        if q in at:
-            near = np.flatnonzero(ids != query_ids[q])
-            scores = all_scores[at[q]][near]
+        if q in scored:
+            near, scores = scored.pop(q)
+            other = ids[near] != query_ids[q]
+            near, scores = near[other], scores[other]
         else:
             focus = int(np.abs(queries[q]).argmax())
             x, t = queries[q, focus] / own[q], min(1.0, cosine[q])

@@ -193,3 +193,11 @@ def test_vector_search_matches_brute_force(spark):
         scores = [(-int(s), k) for k, s in enumerate(whole @ whole[query]) if k != query]
         assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == [(i + 1, k, -s) for i, (s, k) in enumerate(sorted(scores)[:4])]
     assert {r.query_id for r in found} == {0, 1, 2}
+
+
+def test_vector_search_skips_rows_too_short_for_a_low_cosine(monkeypatch):
+    rows = np.concatenate([np.full((10, 4), 100.0), np.full((30, 4), 1.0)])
+    multiplied, products = [], vector_search.products
+    monkeypatch.setattr(vector_search, "products", lambda q, r: multiplied.append(len(r)) or products(q, r))
+    ((query, found, scores),) = vector_search.bucket_matches(np.array([99]), np.full((1, 4), 10.0), np.array([2000.0]), np.arange(40), rows, 5)
+    assert (query, found.tolist(), scores.tolist(), multiplied) == (99, [0, 1, 2, 3, 4], [4000] * 5, [10])
