@@ -10,7 +10,8 @@ which gives them Spark's write commit, retries and any storage it reaches.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -198,13 +199,17 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     placed.mapInArrow(blocks, schema).withColumn("part", F.spark_partition_id()).write.parquet(path)
 
 
-def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Per document, from the blocks: doc_id, start (ids of all documents before it) and its ids as binary."""
-    blocks = read_table(spark, path)
+def _with_offsets(blocks: DataFrame) -> DataFrame:
+    """The blocks, each with ``offset``: how many ids the partitions before its own hold."""
     totals = blocks.groupBy("part").agg(F.sum("ids_total").alias("total"))
     other = totals.select(F.col("part").alias("earlier"), F.col("total").alias("ids_earlier"))
     # One row for each written partition, whatever the number of documents.
     offsets = totals.join(F.broadcast(other), F.col("earlier") < F.col("part"), "left").groupBy("part").agg(F.coalesce(F.sum("ids_earlier"), F.lit(0)).alias("offset"))
+    return blocks.join(F.broadcast(offsets), "part")
+
+
+def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Per document, from the blocks: doc_id, start (ids of all documents before it) and its ids as binary."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +225,33 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                         ["doc_id", "start", "ids"],
                     )
 
-    return blocks.join(F.broadcast(offsets), "part").mapInArrow(documents, "doc_id bigint, start bigint, ids binary")
+    return _with_offsets(read_table(spark, path)).mapInArrow(documents, "doc_id bigint, start bigint, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """The rows of :func:`read_token_blocks` for the given ids, looked up in the compact boundaries without expanding them."""
+    wanted = sorted(set(doc_ids))
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = memoryview(row["ids"])
+                names, starts = RisingSequence.from_bytes(row["documents"]), RisingSequence.from_bytes(row["starts"])
+                if not names.n:
+                    continue
+                low, high = bisect_left(wanted, names.select(0)), bisect_right(wanted, names.select(names.n - 1))
+                for name in wanted[low:high]:
+                    place = bisect_left(range(names.n), name, key=names.select)
+                    while place < names.n and names.select(place) == name:
+                        at = place + row["unnamed"]
+                        start, end = starts.select(at), starts.select(at + 1) if at + 1 < starts.n else row["ids_total"]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([name], pa.int64()), pa.array([start + row["offset"] + row["before"]], pa.int64()), pa.array([bytes(ids[4 * start : 4 * end])], pa.binary())],
+                            ["doc_id", "start", "ids"],
+                        )
+                        place += 1
+
+    return _with_offsets(read_table(spark, path)).mapInArrow(documents, "doc_id bigint, start bigint, ids binary")
 
 
 def token_blocks_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,17 @@ def test_token_blocks_round_trip(docs, scratch):
         start += len(ids)
 
 
+def test_documents_are_read_by_id(spark, scratch):
+    # Made-up texts; id 7 occurs twice and one id is missing.
+    rows = [(None, "none"), (7, "a b"), (7, "c"), *((k, f"text {k} " * (k % 5)) for k in range(10, 900))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_blocks.write_token_blocks(spark.createDataFrame(rows, "doc_id bigint, text string"), scratch, path, end_id=1)
+    wanted = [7, 8, 10, 500, 899, 5000]
+    every = [tuple(r) for r in token_blocks.read_token_blocks(spark, scratch).collect() if r.doc_id in wanted]
+    found = [tuple(r) for r in token_blocks.read_documents(spark, scratch, wanted).collect()]
+    assert sorted(found) == sorted(every) and sorted(r[0] for r in found) == [7, 7, 10, 500, 899]
+
+
 @pytest.mark.parametrize("values", [[], [7], [3, 3, 9], list(range(0, 9000, 3)), [-(1 << 62), 0, 1 << 62]])
 def test_rising_sequence_gives_back_its_values(values):
     held = token_blocks.RisingSequence.from_bytes(token_blocks.RisingSequence.of(np.array(values, np.int64)).to_bytes())
