@@ -92,7 +92,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "options":
         overview = browse.read_overview(spark, args.warehouse)
         for options in (browse.option_directors, browse.option_genres, browse.option_keywords, browse.option_age_limits_years):
-            options(overview).show(1000, truncate=False)
+            found = options(overview)
+            found = found.orderBy(found.columns[0])
+            print(*found.columns, sep="\t")
+            for row in found.toLocalIterator():
+                print(*row, sep="\t")
+            print()
     elif args.command == "answer":
         found = answers.stored_question_answers(spark, args.warehouse, f"{args.warehouse}/answers")
         found.where(F.col("question") == args.question if args.question else F.lit(True)).show(truncate=False)

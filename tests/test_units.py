@@ -465,3 +465,15 @@ def test_key_audit_counts_planted_faults(spark, scratch):
         ("dim_user", "pk_null", "id"): 1, ("dim_user", "pk_duplicate", "id"): 1,
         ("star_fact", "fk_missing", "user_id"): 1, ("star_fact", "fk_missing", "movie_id"): 1,
     }
+
+
+def test_options_lists_every_value(spark, scratch, capsys):
+    from reelstar.__main__ import main
+    from reelstar.plans import browse
+
+    labels = [f"'{n}' {n}" for n in ("genre1", "genre2", "genre3", "keyword2", "keyword3")]
+    overview = spark.range(1500).selectExpr("id movie_id", "concat('director ', id) director_name", "concat('keyword ', id) keyword1", *labels, "'G' age_limit", "date'2000-01-01' release_date")
+    overview.write.parquet(f"{scratch}/{browse.OVERVIEW_TABLE}")
+    assert main(["options", "--warehouse", scratch]) == 0
+    lines = set(capsys.readouterr().out.splitlines())
+    assert {f"director {k}" for k in range(1500)} | {f"keyword {k}\t1" for k in range(1500)} <= lines
