@@ -96,12 +96,13 @@ def _lead_of_other(chances: np.ndarray) -> np.ndarray:
 def fit_text_model(labelled: DataFrame, label: str = "lang", text: str = "text", per_language: int = 3000) -> TextModel:
     """Count trigrams per label on about ``per_language`` rows of each, chosen by a hash of their text.
 
-    Rows with a null label or text are not used. At least one label is needed.
+    Rows with a null label or text are not used. Without any label no language
+    is known, and every text is in OTHER.
     """
     rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text")).where("label is not null and text is not null")
     sizes = {r["label"]: r["count"] for r in labelled.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).count().collect()}
     if not sizes:
-        raise ValueError("no labelled rows to learn languages from")
+        return TextModel((), np.zeros((1 << _BITS, 1), np.float32))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000)
     languages = tuple(sorted(sizes))
@@ -200,8 +201,9 @@ def identify_languages(docs: DataFrame, model: TextModel, text: str, declared: C
 
 def identify_pages(pages: DataFrame, model: TextModel) -> DataFrame:
     """Languages of web pages (page_id, url, html), from visible text, the declared markup language and the address."""
-    visible = F.regexp_replace("html", r"(?is)<(script|style)\b[^>]*+>.*?</\1\s*>|<!--.*?-->|<[^>]*+>|&(?:amp|lt|gt|quot|apos|nbsp|copy|middot);", " ")
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z]+)", 1))
+    # What is never closed runs to the end of the page, so that a page is read once.
+    visible = F.regexp_replace("html", r"(?is)<(script|style)\b[^>]*+(?:>.*?(?:</\1\s*>|\z)|\z)|<!--.*?(?:-->|\z)|<[/!?a-z][^>]*+(?:>|\z)|&(?:amp|lt|gt|quot|apos|nbsp|copy|middot);", " ")
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^<>]*?\slang\s*=\s*[\"']?([A-Za-z]+)", 1))
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     site, suffix = F.substring_index(host, ".", -3), F.substring_index(host, ".", -1)
     return identify_languages(pages.withColumn("html", F.coalesce("html", F.lit(""))).withColumn("__visible", visible), model, "__visible", declared, [host, site, suffix], "page_id")
