@@ -37,6 +37,8 @@ RULES = (
     Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 
+#: Matches whose positions are added up together; a long list of spans is never copied for each of them.
+_TOGETHER = 128
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -46,7 +48,10 @@ def rule_version(rules: Sequence[Rule]) -> str:
 
 
 def _matches(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of one rule. Text between matches and the matches themselves add up to positions in characters."""
+    """Spans of one rule. Text between matches and the matches themselves add up to positions in characters.
+
+    They are added up within blocks of matches first, then the blocks are moved to their places.
+    """
     between = F.split(text, rule.pattern, -1)
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
@@ -60,7 +65,18 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
         return F.struct(end.alias("at"), spans.cast(_SPANS).alias("spans"))
 
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    spans = F.aggregate(pairs, start, add, lambda done: done["spans"])
+
+    def in_blocks(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(_TOGETHER))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(pairs, first, _TOGETHER), start, add))
+
+    def moved(blocks: Column) -> Column:
+        begin = F.aggregate(blocks, F.array(F.lit(0)), lambda at, block: F.array_append(at, F.element_at(at, -1) + block["at"]))
+        move = lambda s, by: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), (s["end"] + by).alias("end"))
+        return F.flatten(F.zip_with(blocks, F.slice(begin, 1, F.size(blocks)), lambda block, by: F.transform(block["spans"], lambda s: move(s, by))))
+
+    # As elements of an array the pairs and the blocks are computed once, not for each use.
+    spans = F.transform(F.transform(F.array(pairs), in_blocks), moved)[0]
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
@@ -88,9 +104,9 @@ def scan_versions(versions: DataFrame, ledger: str, id_col: str, text: str = "te
     spark, version = versions.sparkSession, rule_version(rules)
     content = versions.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("content")).withColumn("blob", F.sha2("content", 256))
     addressed = write_and_read(content.select("id", "blob"), new_run_folder(spark, "blob-addresses"))
-    unseen = addressed.join(_entries(spark, ledger, version).select("blob"), "blob", "left_anti")
     # One row stands for each unseen content; the side that is built holds addresses only.
-    chosen = write_and_read(unseen.groupBy("blob").agg(F.min("id").alias("id")), new_run_folder(spark, "unseen-blobs"))
+    contents = addressed.groupBy("blob").agg(F.min("id").alias("id"))
+    chosen = write_and_read(contents.join(_entries(spark, ledger, version).select("blob"), "blob", "left_anti"), new_run_folder(spark, "unseen-blobs"))
     same = content["blob"].eqNullSafe(chosen["blob"]) & content["id"].eqNullSafe(chosen["id"])
     found = content.join(chosen.hint("shuffle_hash"), same, "left_semi").select("blob", find_secrets(F.col("content"), rules).alias("spans"))
     found.withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger)
