@@ -133,9 +133,9 @@ def masked(text: str, spans: list[Span], least: float) -> str:
 def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """All columns but the text, then ``spans``: an array of (kind, start, end, score).
 
-    Null and empty texts have no spans. A column of ``docs`` named spans is replaced.
+    Null and empty texts have no spans. A column of ``docs`` named spans, in any case, is replaced.
     """
-    docs = docs.select(*(c for c in docs.columns if c != "spans" or c == text))
+    docs = docs.select(*(c for c in docs.columns if c.lower() != "spans" or c == text))
     at, kept = docs.columns.index(text), [c for c in docs.columns if c != text]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 

@@ -204,12 +204,12 @@ def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text") -> D
     """All columns but the text, then ``ids`` (array of piece ids) and ``decoded`` (their text).
 
     Null and empty texts have no ids and decode to ''. Columns of ``docs``
-    named ids or decoded are replaced. ``model_path`` is read once, where the
+    named ids or decoded, in any case, are replaced. ``model_path`` is read once, where the
     job is started, and sent to the tasks.
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    docs = docs.select(*(c for c in docs.columns if c not in ("ids", "decoded") or c == text))
+    docs = docs.select(*(c for c in docs.columns if c.lower() not in ("ids", "decoded") or c == text))
     kept = [c for c in docs.columns if c != text]
     at = docs.columns.index(text)
 

@@ -113,20 +113,22 @@ def fit_sentence_model(texts: pa.Array, toxic: np.ndarray, most_words: int = 200
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, usable: Column, most: int = 15_000) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels (0 or 1) of about ``most`` labelled documents with distinct texts, chosen by a hash of the text."""
+    """Texts and labels (0 or 1) of about ``most`` labelled documents with distinct texts, chosen by a hash of the text. Of different labels of equal texts, the larger counts."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").where(usable)
     share = min(1.0, most / max(1, known.count()))
     chosen = docs.select("doc_id", "text").where(F.col("text").isNotNull() & usable & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
-    rows = chosen.join(known, "doc_id").dropDuplicates(["text"]).select("text", F.col("toxic").cast("int").alias("toxic")).toArrow()
+    rows = chosen.join(known, "doc_id").groupBy("text").agg(F.max("toxic").cast("int").alias("toxic")).orderBy("text").toArrow()
     return rows["text"].combine_chunks(), rows["toxic"].to_numpy()
 
 
 def with_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text") -> DataFrame:
     """All columns but the text, then ``score`` (0 to 1) and ``offending``: (start, end, score) of toxic sentences.
 
-    Positions are characters, end exclusive. A text without sentences scores 0.
+    Positions are characters, end exclusive. A null or empty text, or one
+    without sentences, scores 0. Columns named score or offending, in any case,
+    are replaced.
     """
-    docs = docs.select(*(c for c in docs.columns if c not in ("score", "offending") or c == text))
+    docs = docs.select(*(c for c in docs.columns if c.lower() not in ("score", "offending") or c == text))
     at, kept = docs.columns.index(text), [c for c in docs.columns if c != text]
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
