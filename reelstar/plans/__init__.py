@@ -14,6 +14,10 @@ exchange     JSON-lines and CSV round trips
 recommend    ALS recommendations and held-out prediction quality
 text         genres predicted from overview text
 similarity   movies with similar keyword sets (MinHash banding)
-graph        connected components of the collaboration graph
+graph        connected components and PageRank of the collaboration graph
+deliveries   later deliveries added to a loaded warehouse
+erasure      users erased from the documents and a warehouse
+reports      best movies and yearly trends by genre, ratings by crew job
+search       full-text search of movies in a stored index
 arrival      how late ratings arrive
 """

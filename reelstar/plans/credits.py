@@ -60,14 +60,14 @@ def cast_members(credits: DataFrame) -> DataFrame:
     )
 
 
-def directors(credits: DataFrame, jobs: Sequence[str] = DIRECTOR_JOBS) -> DataFrame:
-    """One row per crew element whose job is one of ``jobs`` (exact text)."""
+def directors(credits: DataFrame, jobs: Sequence[str] | None = DIRECTOR_JOBS) -> DataFrame:
+    """One row per crew element whose job is one of ``jobs`` (exact text); None takes every job."""
     c = distinct_credits(credits).select(
         "movie_id",
         parse.parse_json_list("cast", CAST_LIST).alias("cast"),
         parse.parse_json_list("crew", CREW_LIST).alias("crew"),
     )
-    wanted = F.filter("crew", lambda m: m["job"].isin(*jobs))
+    wanted = F.col("crew") if jobs is None else F.filter("crew", lambda m: m["job"].isin(*jobs))
     return (
         c.where(F.col("cast").isNotNull())
         .select("movie_id", F.explode(wanted).alias("m"))

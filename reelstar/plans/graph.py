@@ -16,7 +16,8 @@ from reelstar.operators.components import connected_components
 from reelstar.plans import _sql
 from reelstar.plans.credits import distinct_credits
 from reelstar.schemas import CAST_LIST, CREW_LIST
-from reelstar.sources import RawInputs
+from reelstar.session import new_run_folder
+from reelstar.sources import RawInputs, write_and_read
 
 _DISTINCT_CREDITS = "(SELECT DISTINCT * FROM credits)"
 _IDS = "'[{\"id\":\"BIGINT\"}]'"
@@ -73,5 +74,49 @@ def person_collaboration_components(credits: DataFrame) -> DataFrame:
     return collaboration_components(person_movie_edges(credits))
 
 
+def person_pagerank(edges: DataFrame, damping: float = 0.85, error: float = 1e-20) -> DataFrame:
+    """Per person: influence in the graph of shared movies; the scores sum to 1.
+
+    Two people are linked as strongly as they have movies in common. No pair of
+    people is made: what a person gets through a movie is the sum over its
+    people less their own share. The scores solve a symmetric system of linear
+    equations, after dividing by the roots of the link strengths. Conjugate
+    gradients solve it in few rounds, until the squared remainder is below
+    ``error`` times its start.
+    """
+    spark = edges.sparkSession
+    folder = new_run_folder(spark, "pagerank")
+    size = edges.groupBy("movie_id").agg((F.count("*") - 1).alias("others"))
+    strength = write_and_read(edges.join(size, "movie_id").groupBy("person_id").agg(F.sum("others").cast("double").alias("w")), f"{folder}/people")
+    people, alone = strength.agg(F.count("*"), F.count(F.when(F.col("w") == 0, 1))).first()
+    if people == 0:
+        return strength.select("person_id", F.lit(0.0).alias("score"))
+    # What everybody gets from chance, people without links included.
+    base = (1 - damping) / people / (1 - damping * alone / people)
+    links = write_and_read(edges.join(strength.where("w > 0"), "person_id"), f"{folder}/links")
+
+    start = base / F.sqrt("w")
+    state = write_and_read(strength.where("w > 0").select("person_id", "w", F.lit(0.0).alias("x"), start.alias("r"), start.alias("p")), f"{folder}/0")
+    first = rest = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
+    step = 0
+    while rest > error * first:
+        step += 1
+        shares = links.select("movie_id", "person_id").join(state.select("person_id", (F.col("p") / F.sqrt("w")).alias("share")), "person_id")
+        movies = shares.groupBy("movie_id").agg(F.sum("share").alias("total"))
+        got = shares.join(movies, "movie_id").groupBy("person_id").agg(F.sum(F.col("total") - F.col("share")).alias("got"))
+        moved = write_and_read(state.join(got, "person_id").withColumn("ap", F.col("p") - damping * F.col("got") / F.sqrt("w")).drop("got"), f"{folder}/{step}-moved")
+        a = rest / moved.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        r = F.col("r") - a * F.col("ap")
+        new = moved.agg(F.sum(r * r)).first()[0]
+        state = moved.select("person_id", "w", (F.col("x") + a * F.col("p")).alias("x"), r.alias("r"), (r + new / rest * F.col("p")).alias("p"))
+        rest = new
+    solved = state.select("person_id", (F.col("x") * F.sqrt("w")).alias("score"))
+    return strength.join(solved, "person_id", "left").select("person_id", F.coalesce("score", F.lit(base)).alias("score"))
+
+
+def person_pagerank_query(spark: SparkSession, folder: str) -> DataFrame:
+    return person_pagerank(person_movie_edges(RawInputs(spark, folder).credits))
+
+
 def person_collaboration_components_query(spark: SparkSession, folder: str) -> DataFrame:
     return person_collaboration_components(RawInputs(spark, folder).credits)

@@ -13,11 +13,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar import schemas
 from reelstar.functions import derive, parse
 from reelstar.plans import credits as credits_plan
 from reelstar.plans import ingest, movies as movies_plan
 from reelstar.session import new_run_folder
-from reelstar.sources import RawInputs, read_table, write_and_read, write_table
+from reelstar.sources import RawInputs, read_table, write_and_read, write_first_batch
 
 STAGED_TABLES = ("ratings", "movies", "cast", "crew", "holidays")
 PARSED_LINES = "parsed_lines"
@@ -200,7 +201,7 @@ class WrittenStaged(Staged):
         self.folder = folder.rstrip("/")
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.raw.spark, f"{self.folder}/{name}")
+        return read_table(self.raw.spark, f"{self.folder}/{name}", schemas.STAGED[name]).select(*schemas.STAGED[name].fieldNames())
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -240,22 +241,24 @@ def run_staging(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFr
     with its fields and text); the common movie ids, the staged ratings and the
     quarantine of bad lines are all read from that table, and the common ids
     are written before the tables that join with them, so the planner sees a
-    small file it can broadcast. Every table is replaced on a rerun. Returns
+    small file it can broadcast. Every table is replaced on a rerun; later
+    deliveries add batches to it. Returns
     one row per staged table with its row count, counted from the written files.
     """
     raw = RawInputs(spark, raw_folder)
     out = out_folder.rstrip("/")
-    write_table(ingest.parsed_lines(raw.rating_docs), f"{out}/{PARSED_LINES}")
-    lines = read_table(spark, f"{out}/{PARSED_LINES}")
-    write_table(common_ids_of_parsed(raw.movies, lines), f"{out}/common_ids")
+    written = WrittenStaged(raw, out)
+    write_first_batch(ingest.parsed_lines(raw.rating_docs), f"{out}/{PARSED_LINES}")
+    lines = written._read(PARSED_LINES)
+    write_first_batch(common_ids_of_parsed(raw.movies, lines), f"{out}/common_ids")
     staged = Staged(raw)
-    staged.parsed = lines.select(*ingest.PARSED_COLUMNS)
-    staged.common = read_table(spark, f"{out}/common_ids")
+    staged.parsed = written.parsed
+    staged.common = written.common
     for name, df in staged.tables().items():
-        write_table(df, f"{out}/{name}")
-    write_table(ingest.line_rejects(lines), f"{out}/quarantine/rating_lines")
-    write_table(movies_plan.movie_json_rejects(raw.movies), f"{out}/quarantine/movies")
-    counts = [read_table(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        write_first_batch(df, f"{out}/{name}")
+    write_first_batch(ingest.line_rejects(lines), f"{out}/quarantine/rating_lines")
+    write_first_batch(movies_plan.movie_json_rejects(raw.movies), f"{out}/quarantine/movies")
+    counts = [written._read(name).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), "rows") for name in STAGED_TABLES]
     result = counts[0]
     for c in counts[1:]:

@@ -22,7 +22,7 @@ from reelstar.operators.keys import last_id_per_name
 from reelstar.plans.staging import Staged, read_staged, run_staging
 from reelstar.plans import ingest, staging
 from reelstar.session import new_run_folder
-from reelstar.sources import RawInputs, read_table, write_table
+from reelstar.sources import RawInputs, read_table, write_batch, write_first_batch, write_table
 
 STAR_TABLES = tuple(schemas.STAR_TABLES)
 
@@ -187,26 +187,34 @@ def _person_key(people: DataFrame, dim: DataFrame, id_name: str) -> DataFrame:
     return people.join(d, cond, "inner").drop("__n", "__g")
 
 
-def bridge_cast(cast: DataFrame, dim_cast: DataFrame) -> DataFrame:
-    """Cast bridge: movie, actor id and character; one row per staged cast entry."""
-    keyed = _person_key(cast, dim_cast, "actor_id").select(
+def keyed_cast(cast: DataFrame, dim_cast: DataFrame) -> DataFrame:
+    """Movie, actor id and character of every staged cast entry."""
+    return _person_key(cast, dim_cast, "actor_id").select(
         F.col("tmdb_id").alias("movie_id"), "actor_id", F.col("character").alias("character_name")
     )
-    return with_sequence_ids(keyed, "id")
 
 
-def bridge_crew(crew: DataFrame, dim_crew: DataFrame) -> DataFrame:
-    """Crew bridge: movie, person id, job and department; one row per staged director entry."""
-    keyed = _person_key(crew, dim_crew, "crewmate_id").select(
+def keyed_crew(crew: DataFrame, dim_crew: DataFrame) -> DataFrame:
+    """Movie, person id, job and department of every staged crew entry."""
+    return _person_key(crew, dim_crew, "crewmate_id").select(
         F.col("tmdb_id").alias("movie_id"), "crewmate_id", "job", "department"
     )
-    return with_sequence_ids(keyed, "id")
+
+
+def bridge_cast(cast: DataFrame, dim_cast: DataFrame) -> DataFrame:
+    """Cast bridge: one row per staged cast entry, with its own id."""
+    return with_sequence_ids(keyed_cast(cast, dim_cast), "id")
+
+
+def bridge_crew(crew: DataFrame, dim_crew: DataFrame) -> DataFrame:
+    """Crew bridge: one row per staged crew entry, with its own id."""
+    return with_sequence_ids(keyed_crew(crew, dim_crew), "id")
 
 
 def _movie_attributes(staged_movies: DataFrame) -> DataFrame:
     return staged_movies.select(
         "tmdb_id",
-        F.col("runtime").cast("int").alias("run_time"),
+        F.col("runtime").try_cast("int").alias("run_time"),
         "high_budget",
         derive.first_or_empty("companies").alias("prod_company"),
         derive.first_or_empty("countries").alias("prod_country"),
@@ -246,7 +254,7 @@ def fact_rejects(parsed: DataFrame, common: DataFrame, staged_movies: DataFrame)
     return (
         flagged.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("tmdb_id", "user_id", "rating", "reason")
+        .select(*schemas.STORED_REJECTS.fieldNames())
     )
 
 
@@ -341,10 +349,6 @@ class Star:
         return people.select("name", F.col("tmdb_id").alias("movie_id")).distinct()
 
 
-#: Partition column of the stored fact: 0 for the load, then one number per streamed batch.
-FACT_PARTITION = "batch"
-
-
 @dataclass
 class WrittenStar:
     """Star tables read back from a folder written by :func:`write_star`."""
@@ -368,22 +372,30 @@ class WrittenStar:
         return bridge_person_movies(self.table(bridge), self.table(dim), key)
 
 
-def write_star(star: Star, folder: str, tables=STAR_TABLES) -> None:
-    """Write star tables (all by default), each replacing an earlier version.
+FACT_REJECTS_TABLE = "quarantine/fact_rejects"
 
-    The fact is written as partition 0; documents that arrive later add partitions.
-    """
+
+def write_star(star: Star, folder: str, tables=STAR_TABLES) -> None:
+    """Write star tables (all by default), each replacing an earlier version; what arrives later adds batches."""
     for name in tables:
-        if name == "star_fact":
-            fact = star.table(name).withColumn(FACT_PARTITION, F.lit(0))
-            fact.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(FACT_PARTITION).parquet(f"{folder}/{name}")
-        else:
-            write_table(star.table(name), f"{folder}/{name}")
+        write_first_batch(star.table(name), f"{folder}/{name}")
 
 
 def write_quarantine(star: Star, folder: str) -> None:
     """Write ratings that did not enter the fact."""
-    write_table(star.rejects, f"{folder}/quarantine/fact_rejects")
+    write_first_batch(star.rejects, f"{folder}/{FACT_REJECTS_TABLE}")
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of a loaded warehouse that are in quarantine now.
+
+    A rating set aside because its movie was missing leaves once the movie is
+    there; if it then lacks something else, a later batch holds it again.
+    """
+    stored = read_table(spark, f"{folder}/{FACT_REJECTS_TABLE}", schemas.STORED_REJECTS).select(*schemas.STORED_REJECTS.fieldNames())
+    arrived = read_table(spark, f"{folder}/staged/common_ids", schemas.STAGED["common_ids"]).select("tmdb_id")
+    waiting = stored.where("reason = 'no_movie'").join(arrived, "tmdb_id", "left_anti").select(*stored.columns)
+    return stored.where("reason <> 'no_movie'").unionByName(waiting)
 
 
 def _count_rows(name: str, df: DataFrame) -> DataFrame:
@@ -467,6 +479,15 @@ def star_key_audit(star) -> DataFrame:
     return _union_all(frames)
 
 
+def reconciled_counts(written: WrittenStar, staged: Staged, rejects: DataFrame) -> dict[str, int]:
+    """Row count of each star table; raises ``ValueError`` naming the tables that differ from their source."""
+    check = star_row_reconcile(written, staged, rejects).collect()
+    failed = [r.table_name for r in check if not r.ok]
+    if failed:
+        raise ValueError(f"row counts differ from their sources: {', '.join(sorted(failed))}")
+    return {r.table_name: r.target_rows for r in check}
+
+
 def build_star_schema(spark: SparkSession, raw_folder: str, out_folder: str, tables=STAR_TABLES) -> DataFrame:
     """The load job: stage the raw inputs, build and write the ten star tables, then validate.
 
@@ -481,12 +502,7 @@ def build_star_schema(spark: SparkSession, raw_folder: str, out_folder: str, tab
     write_star(star, out, tables)
     write_quarantine(star, out)
     written = WrittenStar(spark, out)
-    rejects = read_table(spark, f"{out}/quarantine/fact_rejects")
-    check = star_row_reconcile(written, star.staged, rejects).collect()
-    failed = [r.table_name for r in check if not r.ok]
-    if failed:
-        raise ValueError(f"row counts differ from their sources: {', '.join(sorted(failed))}")
-    counts = {r.table_name: r.target_rows for r in check}
+    counts = reconciled_counts(written, star.staged, read_table(spark, f"{out}/{FACT_REJECTS_TABLE}", schemas.FACT_REJECTS))
     return spark.createDataFrame([(n, counts[n]) for n in STAR_TABLES], "table_name string, rows bigint")
 
 
@@ -494,7 +510,9 @@ def truncate_star_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Empty the ten star tables, keeping their declared columns and types."""
     out = folder.rstrip("/")
     for name in STAR_TABLES:
-        write_table(spark.createDataFrame([], schemas.STAR[name]), f"{out}/{name}")
+        empty = spark.createDataFrame([], schemas.STAR[name])
+        write_first_batch(empty, f"{out}/{name}")
+        write_batch(empty, f"{out}/{name}", 0)  # one file that keeps the declared columns
     written = WrittenStar(spark, out)
     return _union_all([_count_rows(n, written.table(n)) for n in STAR_TABLES])
 
@@ -587,7 +605,7 @@ def star_fact_query(spark: SparkSession, folder: str) -> DataFrame:
 def fact_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "fact_rejects")
     write_quarantine(_star(spark, folder), out)
-    return read_table(spark, f"{out}/quarantine/fact_rejects", schemas.FACT_REJECTS)
+    return read_table(spark, f"{out}/{FACT_REJECTS_TABLE}", schemas.FACT_REJECTS).select(*schemas.FACT_REJECTS.fieldNames())
 
 
 def build_star_schema_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,7 +617,7 @@ def star_row_reconcile_query(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     write_star(star, out)
     write_quarantine(star, out)
-    rejects = read_table(spark, f"{out}/quarantine/fact_rejects")
+    rejects = read_table(spark, f"{out}/{FACT_REJECTS_TABLE}", schemas.FACT_REJECTS)
     return star_row_reconcile(WrittenStar(spark, out), star.staged, rejects)
 
 

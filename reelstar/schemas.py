@@ -78,6 +78,18 @@ HOLIDAYS = _struct(
     ("is_spring", B),
 )
 
+PARSED_LINES = _struct(("tmdb_id", L), ("line", S), ("user_id", L), ("rating", D), ("rated_at", T.TimestampType()))
+
+STAGED = {
+    "parsed_lines": PARSED_LINES,
+    "common_ids": _struct(("tmdb_id", L)),
+    "ratings": STAGED_RATINGS,
+    "movies": STAGED_MOVIES,
+    "cast": STAGED_PEOPLE,
+    "crew": STAGED_PEOPLE,
+    "holidays": HOLIDAYS,
+}
+
 # ---- star schema -------------------------------------------------------------
 
 STAR = {
@@ -106,3 +118,5 @@ STAR = {
 STAR_TABLES = list(STAR)
 
 FACT_REJECTS = _struct(("tmdb_id", L), ("user_id", L), ("rating", D), ("reason", S))
+#: As stored: with the time, so that a rating can enter the fact once its movie arrives.
+STORED_REJECTS = _struct(*[(f.name, f.dataType) for f in FACT_REJECTS.fields], ("rated_at", T.TimestampType()))

@@ -1,6 +1,16 @@
 """Readers and writers. Every reader declares its schema."""
 
-from reelstar.sources.tables import RawInputs, read_raw, read_table, write_and_read, write_table
+from reelstar.sources.tables import (
+    BATCH,
+    RawInputs,
+    read_batches,
+    read_raw,
+    read_table,
+    write_and_read,
+    write_batch,
+    write_first_batch,
+    write_table,
+)
 from reelstar.sources.files import (
     import_raw_files,
     read_credits_csv,
@@ -15,10 +25,14 @@ from reelstar.sources.files import (
 )
 
 __all__ = [
+    "BATCH",
     "RawInputs",
+    "read_batches",
     "read_raw",
     "read_table",
     "write_and_read",
+    "write_batch",
+    "write_first_batch",
     "write_table",
     "import_raw_files",
     "read_credits_csv",

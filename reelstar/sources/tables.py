@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar import schemas
@@ -38,6 +39,26 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema)
 
 
+#: Partition column of tables that grow by batches: 0 for the load, above it streamed batches, below it deliveries.
+BATCH = "batch"
+
+
+def write_first_batch(df: DataFrame, path: str) -> None:
+    """Write a table of batches anew: all earlier batches go, and this one is number 0."""
+    first = df.withColumn(BATCH, F.lit(0)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    first.partitionBy(BATCH).parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, number: int) -> None:
+    """Write one batch of a table, replacing only an earlier attempt at the same batch."""
+    write_table(df, f"{path}/{BATCH}={number}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table of batches with its declared columns and the batch number."""
+    return read_table(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.IntegerType())]))
+
+
 @dataclass
 class RawInputs:
     """The raw inputs of the warehouse, each read lazily with its declared schema."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelstar import schemas
 from reelstar.operators.ids import with_sequence_ids
 from reelstar.plans import ingest
-from reelstar.plans.star import FACT_PARTITION, WrittenStar, fact_rejects, fact_rows
-from reelstar.sources import read_table, write_table
+from reelstar.plans.staging import stage_ratings
+from reelstar.plans.star import FACT_REJECTS_TABLE, WrittenStar, fact_rejects, fact_rows
+from reelstar.sources import read_table, write_batch
 from reelstar.streaming.sinks import BatchTable, batch_sink, run_to_end
 
 
@@ -56,10 +57,10 @@ def append_fact_writer(spark: SparkSession, source: str, star_folder: str, check
     """A stream writer adding the ratings of arriving documents to the fact of a loaded warehouse.
 
     ``star_folder`` is the output folder of the load, whose staged movies and
-    common movie ids are used. The loaded fact is partition 0; micro-batch
-    ``epoch`` writes partition ``epoch + 1`` with ids from
-    ``(epoch + 1) * 2^40 + 1``, above the loaded ones. Rejects go to
-    ``quarantine/streamed_rejects`` the same way. A replayed batch overwrites its
+    common movie ids are used. The loaded fact is batch 0; micro-batch
+    ``epoch`` writes batch ``epoch + 1`` with ids from
+    ``(epoch + 1) * 2^40 + 1``, above the loaded ones. Staged ratings and
+    rejects get the same batch. A replayed batch overwrites its
     own folders only, so a restart never duplicates rows.
     """
     movies = read_table(spark, f"{star_folder}/staged/movies")
@@ -68,12 +69,14 @@ def append_fact_writer(spark: SparkSession, source: str, star_folder: str, check
     def write(batch: DataFrame, epoch: int) -> None:
         part = epoch + 1
         parsed = ingest.parse_rating_lines(batch)
-        rows = fact_rows(parsed.select("user_id", "rating", "tmdb_id", "rated_at"), movies)
+        staged = stage_ratings(parsed, common)
+        rows = fact_rows(staged, movies)
         numbered = with_sequence_ids(rows, "id").withColumn(
             "id", F.col("id") + F.lit(part << 40)
         )
-        write_table(numbered, f"{star_folder}/star_fact/{FACT_PARTITION}={part}")
-        write_table(fact_rejects(parsed, common, movies), f"{star_folder}/quarantine/streamed_rejects/{FACT_PARTITION}={part}")
+        write_batch(staged, f"{star_folder}/staged/ratings", part)
+        write_batch(fact_rejects(parsed, common, movies), f"{star_folder}/{FACT_REJECTS_TABLE}", part)
+        write_batch(numbered, f"{star_folder}/star_fact", part)
 
     return (
         read_doc_stream(spark, source, files_per_batch)

@@ -9,6 +9,11 @@ import os
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
+
+from reelstar import schemas
+from reelstar.plans import star
+from reelstar.sources import read_table
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -70,3 +75,19 @@ def diff(spark_df, sql: str, folder: str, ordered: bool = False, limit: int = 5)
         only_e = [r for r in exp if r not in gs][:limit]
         problems.append(f"rows differ; only spark: {only_g}; only sql: {only_e}")
     return problems
+
+
+def warehouse_content(spark, warehouse):
+    """All ten tables and the quarantine without generated ids: people by name and gender."""
+    w, out = star.WrittenStar(spark, warehouse), {}
+    for name in ("dim_user", "dim_date", "dim_genre", "dim_keyword", "dim_movie"):
+        out[name] = w.table(name)
+    for bridge, dim, key in star.PERSON_ROLES.values():
+        out[dim] = w.table(dim).drop("id")
+        people = w.table(dim).select(F.col("id").alias(key), "name", "gender")
+        out[bridge] = w.table(bridge).drop("id").join(people, key).drop(key)
+    out["star_fact"] = w.table("star_fact").drop("id")
+    out["rejects"] = star.read_quarantine(spark, warehouse).select(*schemas.FACT_REJECTS.fieldNames())
+    out["overview"] = read_table(spark, f"{warehouse}/movie_overview")
+    out["answers"] = read_table(spark, f"{warehouse}/answers/current").select("question", "answer")
+    return {name: normalized(df.collect()) for name, df in out.items()}
