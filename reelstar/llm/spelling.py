@@ -7,9 +7,10 @@ letter a deficit of one, a replaced letter at most one of each. So a
 depth-first search that may spend one surplus and one deficit reaches every
 word one letter away; the words in its leaves are then compared letter by letter.
 
-The first counts of a word also say which task holds its part of the trie.
-Their number follows the number of words, so these parts stay of one size;
-a part that is still too large is dealt in chunks.
+Above these levels the trie has a few that count larger groups, which together
+hold all letters and so spread the words evenly. They say which task holds
+which part of the trie. Their number follows the number of words, so the parts
+stay of one size; a part that is still too large is dealt in chunks.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 _GROUPS = 12
 #: About how many words one task's part of the trie holds.
-_PART_WORDS = 1 << 16
+_PART_WORDS = 1 << 15
 #: Nodes with this many words or fewer are compared at once.
 _FEW_WORDS = 4
 #: Partial matches, candidates or letters that are handled together.
@@ -54,10 +55,10 @@ def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy(), dtype=np.int64)])
 
 
-def _group_counts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _group_counts(codes: np.ndarray, offsets: np.ndarray, groups: int = _GROUPS) -> np.ndarray:
     n = len(offsets) - 1
     word = np.repeat(np.arange(n), np.diff(offsets))
-    return np.bincount(word * _GROUPS + codes % _GROUPS, minlength=n * _GROUPS).reshape(n, _GROUPS)
+    return np.bincount(word * groups + codes % groups, minlength=n * groups).reshape(n, groups)
 
 
 class CountTrie:
@@ -158,14 +159,15 @@ def near_words(queries: pa.Array, words: pa.Array) -> Iterator[tuple[np.ndarray,
 
 def _near_counts(words: DataFrame, total: int, folder: str) -> DataFrame:
     """Per word with a near one: how many there are, and n and text of the most frequent one (ties: the first in code-point order)."""
-    depth = min(_GROUPS, max(1, math.ceil(math.log(max(1, total) / _PART_WORDS, 4))))
+    # Each level above multiplies the parts by about six.
+    depth = max(2, math.ceil(math.log(max(1, total) / _PART_WORDS, 6)))
     changes = [np.zeros(depth, int)]
     changes += [np.eye(depth, dtype=int)[k] * sign for k in range(depth) for sign in (1, -1)]
     changes += [np.eye(depth, dtype=int)[j] - np.eye(depth, dtype=int)[k] for j in range(depth) for k in range(depth) if j != k]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _group_counts(*_code_points(batch.column(0)))[:, :depth]
+            counts = _group_counts(*_code_points(batch.column(0)), depth)
             for k, change in enumerate([changes[0], *changes]):
                 part = counts + change
                 rows = pa.array((part >= 0).all(axis=1))
