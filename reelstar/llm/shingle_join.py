@@ -34,6 +34,8 @@ _PARITY_WORDS = 16
 #: Up to this size the sketches of unlike sets differ in clearly more bits than those of linked ones may.
 _SHORT_SKETCH = 1500
 _COUNT_CHUNKS = 64
+#: Documents of one index entry that one task compares with each other.
+_TOGETHER = 1024
 
 
 @dataclass(frozen=True)
@@ -213,6 +215,17 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, join: Shin
     return write_and_read(linked, f"{folder}/linked")
 
 
+def _meeting(rows: DataFrame) -> DataFrame:
+    """Rows (key, id, component, members) as (meeting, side, id, component): any two of a key meet once, on different sides or both on side -1.
+
+    The documents of a large entry are dealt in chunks, and every two chunks meet at a place of their own.
+    """
+    chunks = F.ceil(F.col("members") / _TOGETHER).cast("int")
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), chunks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    place = F.when(F.col("members") > _TOGETHER, F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other"))).otherwise(F.col("key"))
+    return dealt.select(place.alias("meeting"), F.when(F.col("chunk") == F.col("other"), -1).otherwise(F.col("chunk")).alias("side"), "id", "component")
+
+
 def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin(), id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: id, n_shingles (set size) and component_id, the smallest id reachable by links.
 
@@ -248,9 +261,10 @@ def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin(), id
 
     groups = connected_components(linked)
     rows = entries.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    rows = write_and_read(rows.join(open_keys, "key", "left_semi").join(sketch, "id"), f"{folder}/open")
-    across = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    open_keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low <> high").select("key", "members")
+    rows = write_and_read(_meeting(rows.join(open_keys, "key")).join(sketch, "id"), f"{folder}/open")
+    across = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    across &= (F.col("a.side") != F.col("b.side")) | (F.col("a.side") < 0)
     rest = rows.alias("a").join(rows.alias("b"), across & _possible(join)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     linked = linked.union(_verified(rest, one_each, docs, join, id_col, text, f"{folder}/rest"))
 
