@@ -177,12 +177,16 @@ def _alike(join: ShingleJoin, common: Column, a: Column, b: Column) -> Column:
     return 100 * common >= join.percent * (a + b - common)
 
 
+def _similar_sizes(join: ShingleJoin, a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be linked at all."""
+    return 100 * F.least(a, b) >= join.percent * F.greatest(a, b)
+
+
 def _possible(join: ShingleJoin) -> Column:
     """A necessary condition on rows a and b: sizes close enough, sketches close enough."""
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     apart = sum((F.bit_count(a(f"p{k}").bitwiseXOR(b(f"p{k}"))) for k in range(_PARITY_WORDS)), F.lit(0))
-    sizes = (100 * F.least(a("n"), b("n")) >= join.percent * F.greatest(a("n"), b("n")))
-    return sizes & (apart * (100 + join.percent) <= (100 - join.percent) * (a("n") + b("n")))
+    return _similar_sizes(join, a("n"), b("n")) & (apart * (100 + join.percent) <= (100 - join.percent) * (a("n") + b("n")))
 
 
 def _close(join: ShingleJoin) -> Column:
@@ -256,6 +260,10 @@ def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin(), id
 
     sketch = one_each.select("id", "n", *parity)
     spokes = entries.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    # Sets of too different sizes go first, before any sketch is sent.
+    sizes = one_each.select("id", "n")
+    close = spokes.join(sizes.toDF("b", "b_n"), "b").join(sizes.toDF("a", "a_n"), "a").where(_similar_sizes(join, F.col("a_n"), F.col("b_n")))
+    spokes = close.select("a", "b")
     spokes = spokes.join(sketch.alias("b"), F.col("b") == F.col("b.id")).join(sketch.alias("a"), F.col("a") == F.col("a.id"))
     linked = _verified(spokes.where(_possible(join)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), one_each, docs, join, id_col, text, f"{folder}/spokes")
 
