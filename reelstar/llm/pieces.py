@@ -216,7 +216,7 @@ def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text") -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         codec.known = SegmentIds(codec._segment_ids, most=200_000)  # an idle worker keeps no texts
-        for batch in slices(batches):
+        for batch in slices(batches, rows=200):
             ids, bounds = codec.encode(batch.column(at))
             decoded = codec.decode(ids, bounds)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
