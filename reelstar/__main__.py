@@ -70,36 +70,36 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"reelstar-{args.command}").getOrCreate()
-    from reelstar.plans import answers, browse, staging, star
+    from reelstar.plans import browse, staging
+    from reelstar.plans.warehouse import Warehouse
     from reelstar.sources import import_raw_files
     from reelstar.streaming.docs import append_fact_stream
 
     if args.command == "import":
         import_raw_files(spark, args.files, args.out)
-    elif args.command == "stage":
+        return 0
+    if args.command == "stage":
         staging.run_staging(spark, args.inputs, args.out).show()
-    elif args.command == "load":
-        star.build_star_schema(spark, args.inputs, args.out).show()
-        browse.store_overview(star.WrittenStar(spark, args.out), args.out)
+        return 0
+    warehouse = Warehouse(spark, (args.out if args.command == "load" else args.warehouse).rstrip("/"))
+    if args.command == "load":
+        warehouse.load(args.inputs).show()
     elif args.command == "append":
-        append_fact_stream(spark, args.docs, args.warehouse, f"{args.warehouse}/checkpoints/documents")
-        browse.store_overview(star.WrittenStar(spark, args.warehouse), args.warehouse)
+        append_fact_stream(spark, args.docs, warehouse.folder, f"{warehouse.folder}/checkpoints/documents")
+        browse.store_overview(warehouse.tables, warehouse.folder)
     elif args.command == "truncate":
-        star.truncate_star_tables(spark, args.warehouse).show()
-        browse.store_overview(star.WrittenStar(spark, args.warehouse), args.warehouse)
+        warehouse.truncate().show()
     elif args.command == "audit":
-        star.star_key_audit(star.WrittenStar(spark, args.warehouse)).show(100, truncate=False)
+        warehouse.audit().show(100, truncate=False)
     elif args.command == "options":
-        overview = browse.read_overview(spark, args.warehouse)
-        for options in (browse.option_directors, browse.option_genres, browse.option_keywords, browse.option_age_limits_years):
-            found = options(overview)
+        for found in warehouse.options():
             found = found.orderBy(found.columns[0])
             print(*found.columns, sep="\t")
             for row in found.toLocalIterator():
                 print(*row, sep="\t")
             print()
     elif args.command == "answer":
-        found = answers.stored_question_answers(spark, args.warehouse, f"{args.warehouse}/answers")
+        found, _ = warehouse.ask()
         found.where(F.col("question") == args.question if args.question else F.lit(True)).show(truncate=False)
     elif args.command == "browse":
         spec = browse.BrowseSpec(
@@ -109,7 +109,7 @@ def main(argv: list[str] | None = None) -> int:
             genres=tuple(args.genre), keywords=tuple(args.keyword),
             sort_by=args.sort, ascending=args.ascending, limit=args.limit,
         )
-        browse.browse(browse.read_overview(spark, args.warehouse), spec).show(args.limit, truncate=60)
+        warehouse.browse(spec).show(args.limit, truncate=60)
     return 0
 
 

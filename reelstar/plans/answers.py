@@ -1,9 +1,8 @@
 """Answers as JSON text, and stored answers reused until the star tables change.
 
 An answer is stored under its question name together with a fingerprint of
-the star tables it was computed from (file paths, sizes and modification
-times, read from the ``_metadata`` column of the Parquet scan). A stored
-answer is returned only while the fingerprint is unchanged.
+the star tables it was computed from. A stored answer is returned only while
+the fingerprint is unchanged.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar import schemas
 from reelstar.plans import questions
-from reelstar.plans.star import STAR_TABLES, Star, WrittenStar, write_star
+from reelstar.plans.star import Star, WrittenStar, star_fingerprint, write_star
 from reelstar.session import new_run_folder
 from reelstar.sources import read_table, write_table
 
@@ -50,23 +48,6 @@ def answer_as_json_array(answer: DataFrame, order_by: list[str] | None = None) -
     return answer.agg(F.to_json(arr, _KEEP_NULLS).alias("answer"))
 
 
-def star_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    """One text naming every file of the star tables with its size and modification time."""
-    parts = []
-    for name in STAR_TABLES:
-        meta = read_table(spark, f"{folder}/{name}", schemas.STAR[name]).select(
-            F.col("_metadata.file_path").alias("p"),
-            F.col("_metadata.file_size").alias("s"),
-            F.col("_metadata.file_modification_time").cast("string").alias("t"),
-        ).distinct()
-        parts.append(meta)
-    files = parts[0]
-    for p in parts[1:]:
-        files = files.unionByName(p)
-    listing = F.array_join(F.array_sort(F.collect_list(F.concat_ws("|", "p", "s", "t"))), "\n")
-    return files.agg(F.sha2(listing, 256).alias("fingerprint"))
-
-
 QUESTION_ORDER = {
     "q1_high_budget_rates_higher": None,
     "q2_actor_high_rated_movies": ["rank"],
@@ -75,14 +56,14 @@ QUESTION_ORDER = {
 }
 
 
-def stored_question_answers(spark: SparkSession, star_folder: str, store_folder: str) -> DataFrame:
-    """Answers of the four questions, reusing stored ones while the star tables are unchanged.
+def find_answers(spark: SparkSession, star_folder: str, store_folder: str) -> tuple[DataFrame, bool]:
+    """Answers of the four questions, and whether all were stored ones, which are reused while the star tables are unchanged.
 
     The store holds (question, fingerprint, answer) rows. Questions whose stored
     fingerprint differs from the current one are recomputed and the store is
     rewritten as a new version beside the old one.
     """
-    fp = star_fingerprint(spark, star_folder).first()["fingerprint"]
+    fp = star_fingerprint(spark, star_folder)
     store_schema = "question string, fingerprint string, answer string"
     try:
         stored = read_table(spark, f"{store_folder}/current").where(F.col("fingerprint") == fp)
@@ -106,7 +87,12 @@ def stored_question_answers(spark: SparkSession, star_folder: str, store_folder:
         version = f"{store_folder}/v-{fp[:16]}"
         write_table(merged, version)
         write_table(read_table(spark, version), f"{store_folder}/current")
-    return read_table(spark, f"{store_folder}/current").select("question", "answer")
+    return read_table(spark, f"{store_folder}/current").select("question", "answer"), not fresh
+
+
+def stored_question_answers(spark: SparkSession, star_folder: str, store_folder: str) -> DataFrame:
+    """Answers of the four questions, as :func:`find_answers` gives them."""
+    return find_answers(spark, star_folder, store_folder)[0]
 
 
 # ---- queries over an input folder ------------------------------------------------

@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions import derive
-from reelstar.plans.star import Star
-from reelstar.sources import read_table, write_and_read
+from reelstar.plans.star import Star, WrittenStar, star_fingerprint
+from reelstar.sources import read_table, write_and_read, write_table
 from reelstar.plans import staging
 from reelstar.plans import star as star_plan
 
@@ -189,19 +190,30 @@ def overview_order(by: str = "rating", ascending: bool = False) -> list[Column]:
 OVERVIEW_TABLE = "movie_overview"
 
 
-def store_overview(star, folder: str) -> DataFrame:
+def store_overview(star: WrittenStar, folder: str) -> DataFrame:
     """Write the overview next to the star tables and return it as stored.
 
     The overview is small (one row per movie and director) but costs a pass
     over the whole fact; storing it once per load lets every browse request
-    read it instead.
+    read it instead. The fingerprint of the star tables is stored with it.
     """
-    return write_and_read(movie_overview(star), f"{folder.rstrip('/')}/{OVERVIEW_TABLE}")
+    folder = folder.rstrip("/")
+    made_from = star.spark.createDataFrame([(star_fingerprint(star.spark, folder),)], "fingerprint string")
+    stored = write_and_read(movie_overview(star), f"{folder}/{OVERVIEW_TABLE}")
+    write_table(made_from, f"{folder}/{OVERVIEW_TABLE}_fingerprint")
+    return stored
 
 
 def read_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The overview written by :func:`store_overview`."""
-    return read_table(spark, f"{folder.rstrip('/')}/{OVERVIEW_TABLE}")
+    """The stored overview of a warehouse, made anew first if the star tables have changed since."""
+    folder = folder.rstrip("/")
+    try:
+        made_from = read_table(spark, f"{folder}/{OVERVIEW_TABLE}_fingerprint").first()
+    except AnalysisException:  # no overview stored yet
+        made_from = None
+    if made_from is None or made_from.fingerprint != star_fingerprint(spark, folder):
+        return store_overview(WrittenStar(spark, folder), folder)
+    return read_table(spark, f"{folder}/{OVERVIEW_TABLE}")
 
 
 def sorted_overview(star) -> DataFrame:

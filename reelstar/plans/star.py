@@ -9,6 +9,7 @@ cannot enter it go to a quarantine with a reason.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -372,6 +373,16 @@ class WrittenStar:
         return bridge_person_movies(self.table(bridge), self.table(dim), key)
 
 
+def star_fingerprint(spark: SparkSession, folder: str) -> str:
+    """One text that changes whenever a star table is written.
+
+    Spark gives every file it writes a new name, so the names tell; no row is read.
+    """
+    written = WrittenStar(spark, folder)
+    names = sorted(file for name in STAR_TABLES for file in written.table(name).inputFiles())
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+
 FACT_REJECTS_TABLE = "quarantine/fact_rejects"
 
 
