@@ -8,8 +8,10 @@ the training pairs, so it is never chosen by looking at the test pairs.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.plans.catalogue import latest_ratings
@@ -29,14 +31,30 @@ def als_model(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float
 
 
 def recommend_movies(lens_ratings: DataFrame, lens_movies: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top-k catalogue movies per user by ALS score: userId, rank, movieId, score."""
-    current = latest_ratings(lens_ratings).join(lens_movies.select("movieId"), "movieId", "left_semi")
-    model = als_model(current)
-    recs = model.recommendForAllUsers(k)
-    return recs.select("userId", F.posexplode("recommendations").alias("pos", "r")).select(
-        "userId", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.movieId").cast("bigint").alias("movieId"), F.col("r.rating").cast("double").alias("score"),
-    )
+    """Top-k catalogue movies that a user hasn't rated yet, by ALS score: userId, rank, movieId, score. Fewer if fewer are left."""
+    current = latest_ratings(lens_ratings).join(lens_movies.select("movieId"), "movieId", "left_semi").select("userId", "movieId", "rating")
+    return new_movies(als_model(current), current, k)
+
+
+def new_movies(model: ALSModel, current: DataFrame, k: int) -> DataFrame:
+    """Each user's k best movies of ``model`` outside ``current``.
+
+    A user with n ratings needs their k + n best movies at most, so users are
+    served in classes of similar n: most get short lists, and nobody's list
+    runs out because rated movies fill it.
+    """
+    rated = current.groupBy("userId").agg(F.count("*").alias("n"))
+    most = rated.agg(F.max("n")).first()[0] or 0
+    found, low, high = [], 0, 16
+    while low < max(most, 1):
+        users = rated.where((F.col("n") > low) & (F.col("n") <= high)).select("userId")
+        found.append(model.recommendForUserSubset(users, k + min(high, most)))
+        low, high = high, high * 8
+    scored = reduce(DataFrame.unionByName, found).select("userId", F.inline("recommendations"))
+    fresh = scored.join(current, ["userId", "movieId"], "left_anti")
+    best = Window.partitionBy("userId").orderBy(F.col("rating").desc(), "movieId")
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        F.col("userId").cast("int"), "rank", F.col("movieId").cast("bigint"), F.col("rating").cast("double").alias("score"))
 
 
 def held_out(pairs: DataFrame) -> Column:

@@ -392,6 +392,12 @@ def write_star(star: Star, folder: str, tables=STAR_TABLES) -> None:
         write_first_batch(star.table(name), f"{folder}/{name}")
 
 
+def write_part_of_star(star: Star, folder: str) -> None:
+    """What a load leaves behind that was stopped while writing the fact: whole dimensions and bridges, half of the fact."""
+    write_star(star, folder, [name for name in STAR_TABLES if name != "star_fact"])
+    write_first_batch(star.table("star_fact").where("id % 2 = 0"), f"{folder}/star_fact")
+
+
 def write_quarantine(star: Star, folder: str) -> None:
     """Write ratings that did not enter the fact."""
     write_first_batch(star.rejects, f"{folder}/{FACT_REJECTS_TABLE}")
@@ -645,9 +651,9 @@ def truncate_star_tables_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_after_stop_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Write part of the star (as a stopped load would), then run the whole load again."""
+    """Leave the star as a load stopped while writing the fact would, then run the whole load again."""
     out = new_run_folder(spark, "star")
-    write_star(_star(spark, folder), out, tables=STAR_TABLES[:4])
+    write_part_of_star(_star(spark, folder), out)
     return build_star_schema(spark, folder, out)
 
 
