@@ -4,6 +4,9 @@ A global ``row_number()`` window has no partition key, so Spark plans it as a
 single-partition exchange. Here rows are numbered inside each partition and
 shifted by the row counts of the partitions before them: a cheap aggregate
 over partition ids, bounded by the number of partitions.
+
+Rows that are stored already need no such copy: their place in their file
+never changes, so it can number them.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 _ROW = "__row"
 _PART = "__part"
 _OFFSET = "__offset"
+POSITION = (_PART, _ROW)
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -53,3 +57,31 @@ def with_sequence_ids(
     )
     cols = [id_col] + [c for c in df.columns if c != id_col]
     return out.select(*cols)
+
+
+def chosen_first(df: DataFrame, chosen: Column) -> DataFrame:
+    """The same rows, in every task those that are ``chosen`` first, so that :func:`with_file_ids` can number them once stored."""
+    return df.sortWithinPartitions(F.when(chosen, 0).otherwise(1))
+
+
+def with_file_position(stored: DataFrame) -> DataFrame:
+    """Rows of a Parquet table with their file and their place in it."""
+    return stored.select("*", F.col("_metadata.file_path").alias(_PART), F.col("_metadata.row_index").alias(_ROW))
+
+
+def with_file_ids(rows: DataFrame, id_col: str = "id") -> DataFrame:
+    """Replace the file positions of ``rows`` by ``id_col`` holding 1..n, without a shuffle or a copy of the rows.
+
+    ``rows`` come from :func:`with_file_position`; some rows of the table may
+    have been left out since, none repeated. Where those left out were the last of their
+    files, an id is the place in the file plus the rows of all files before
+    it. Otherwise ids would have gaps, and :func:`with_sequence_ids` gives them.
+    """
+    files = rows.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"), F.max(_ROW).alias("__last")).checkpoint(eager=True)
+    if files.where("__last + 1 <> __n").limit(1).count():
+        return with_sequence_ids(rows.drop(*POSITION), id_col)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file of the table.
+    offsets = files.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
+    numbered = rows.join(F.broadcast(offsets), _PART).withColumn(id_col, F.col(_OFFSET) + F.col(_ROW) + 1)
+    return numbered.select(id_col, *[c for c in rows.columns if c not in (*POSITION, id_col)])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar import schemas
-from reelstar.operators.ids import with_sequence_ids
+from reelstar.operators.ids import POSITION, with_file_ids, with_file_position, with_sequence_ids
 from reelstar.plans import answers, browse, ingest, movies, staging, star
 from reelstar.plans.credits import cast_members, directors
 from reelstar.sources import BATCH, RawInputs, read_batches, write_batch, write_first_batch
@@ -95,7 +95,8 @@ class _Delivery:
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Write rows of a star table with ids that go on from its largest one."""
         last = self.before(name, schemas.STAR[name]).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        return self.write(with_sequence_ids(rows, "id").withColumn("id", F.col("id") + last), name, schemas.STAR[name])
+        number = with_file_ids if set(POSITION) <= set(rows.columns) else with_sequence_ids
+        return self.write(number(rows, "id").withColumn("id", F.col("id") + last), name, schemas.STAR[name])
 
     def new_records(self, raw: RawInputs, name: str) -> tuple[DataFrame, DataFrame]:
         """Records received before and those that are new, one for each key."""
@@ -169,7 +170,7 @@ def _add(to: _Delivery, raw: RawInputs) -> None:
 
     released = waiting.join(new_common, "tmdb_id", "left_semi")
     entering = reduce(DataFrame.unionByName, (rows.select(*ingest.PARSED_COLUMNS) for rows in (lines, released)))
-    ratings = to.staged(staging.stage_ratings(entering, common), "ratings")
+    ratings = to.staged(staging.entering_first(staging.stage_ratings(entering, common), all_staged), "ratings")
     to.write(star.fact_rejects(entering, common, all_staged), star.FACT_REJECTS_TABLE, schemas.STORED_REJECTS)
 
     for name, rows in {
@@ -182,4 +183,4 @@ def _add(to: _Delivery, raw: RawInputs) -> None:
         to.write(rows, name, schemas.STAR[name])
     to.numbered(star.keyed_cast(cast, to.people(cast, "dim_cast")), "bridge_cast")
     to.numbered(star.keyed_crew(crew, to.people(crew, "dim_crew")), "bridge_crew")
-    to.numbered(star.fact_rows(ratings, all_staged), "star_fact")
+    to.numbered(star.fact_rows(with_file_position(ratings), all_staged), "star_fact")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions import parse
 from reelstar.operators.components import connected_components
+from reelstar.operators.linear import conjugate_gradients
 from reelstar.plans import _sql
 from reelstar.plans.credits import distinct_credits
 from reelstar.schemas import CAST_LIST, CREW_LIST
@@ -95,22 +96,14 @@ def person_pagerank(edges: DataFrame, damping: float = 0.85, error: float = 1e-2
     base = (1 - damping) / people / (1 - damping * alone / people)
     links = write_and_read(edges.join(strength.where("w > 0"), "person_id"), f"{folder}/links")
 
-    start = base / F.sqrt("w")
-    state = write_and_read(strength.where("w > 0").select("person_id", "w", F.lit(0.0).alias("x"), start.alias("r"), start.alias("p")), f"{folder}/0")
-    first = rest = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
-    step = 0
-    while rest > error * first:
-        step += 1
+    def times(state: DataFrame) -> DataFrame:
         shares = links.select("movie_id", "person_id").join(state.select("person_id", (F.col("p") / F.sqrt("w")).alias("share")), "person_id")
         movies = shares.groupBy("movie_id").agg(F.sum("share").alias("total"))
         got = shares.join(movies, "movie_id").groupBy("person_id").agg(F.sum(F.col("total") - F.col("share")).alias("got"))
-        moved = write_and_read(state.join(got, "person_id").withColumn("ap", F.col("p") - damping * F.col("got") / F.sqrt("w")).drop("got"), f"{folder}/{step}-moved")
-        a = rest / moved.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
-        r = F.col("r") - a * F.col("ap")
-        new = moved.agg(F.sum(r * r)).first()[0]
-        state = moved.select("person_id", "w", (F.col("x") + a * F.col("p")).alias("x"), r.alias("r"), (r + new / rest * F.col("p")).alias("p"))
-        rest = new
-    solved = state.select("person_id", (F.col("x") * F.sqrt("w")).alias("score"))
+        return state.join(got, "person_id").withColumn("ap", F.col("p") - damping * F.col("got") / F.sqrt("w")).drop("got")
+
+    start = strength.where("w > 0").select("person_id", "w", (base / F.sqrt("w")).alias("b"))
+    solved = conjugate_gradients(start, times, error).select("person_id", (F.col("x") * F.sqrt("w")).alias("score"))
     return strength.join(solved, "person_id", "left").select("person_id", F.coalesce("score", F.lit(base)).alias("score"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstar import schemas
 from reelstar.functions import derive, parse
+from reelstar.operators.ids import chosen_first
 from reelstar.plans import credits as credits_plan
 from reelstar.plans import ingest, movies as movies_plan
 from reelstar.session import new_run_folder
@@ -104,6 +105,13 @@ def stage_ratings(parsed: DataFrame, common: DataFrame) -> DataFrame:
     return parsed.join(common, "tmdb_id", "left_semi").select("user_id", "rating", "tmdb_id", "rated_at")
 
 
+def entering_first(ratings: DataFrame, staged_movies: DataFrame) -> DataFrame:
+    """Staged ratings as they are written: in every file, those that will enter the fact come first, so that it needs no copy to get its ids."""
+    staged = staged_movies.select("tmdb_id", F.lit(True).alias("__staged"))
+    enters = F.col("__staged").isNotNull() & F.col("user_id").isNotNull() & F.col("rating").isNotNull()
+    return chosen_first(ratings.join(staged, "tmdb_id", "left"), enters).select(*ratings.columns)
+
+
 def stage_movies(clean: DataFrame, common: DataFrame) -> DataFrame:
     """Cleaned movies of common movie ids."""
     return clean.join(common, "tmdb_id", "left_semi")
@@ -162,6 +170,11 @@ class Staged:
     def ratings(self) -> DataFrame:
         return stage_ratings(self.parsed, self.common)
 
+    @cached_property
+    def stored_ratings(self) -> DataFrame:
+        """The staged ratings as a stored table, whose files can number the fact."""
+        return write_and_read(entering_first(self.ratings, self.movies), f"{new_run_folder(self.raw.spark, 'staged')}/ratings")
+
     @cached_property
     def movies(self) -> DataFrame:
         return stage_movies(self.clean_movies, self.common).checkpoint(eager=True)
@@ -185,7 +198,7 @@ class Staged:
 
     def tables(self) -> dict[str, DataFrame]:
         return {
-            "ratings": self.ratings,
+            "ratings": entering_first(self.ratings, self.movies),
             "movies": self.movies,
             "cast": self.cast(),
             "crew": self.crew(),
@@ -215,6 +228,10 @@ class WrittenStaged(Staged):
     def ratings(self) -> DataFrame:
         return self._read("ratings")
 
+    @cached_property
+    def stored_ratings(self) -> DataFrame:
+        return self.ratings
+
     @cached_property
     def movies(self) -> DataFrame:
         return self._read("movies")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstar import schemas
 from reelstar.functions import derive
-from reelstar.operators.ids import with_sequence_ids
+from reelstar.operators.ids import POSITION, with_file_ids, with_file_position, with_sequence_ids
 from reelstar.operators.keys import last_id_per_name
 from reelstar.plans.staging import Staged, read_staged, run_staging
 from reelstar.plans import ingest, staging
@@ -223,7 +223,7 @@ def _movie_attributes(staged_movies: DataFrame) -> DataFrame:
 
 
 def fact_rows(staged_ratings: DataFrame, staged_movies: DataFrame) -> DataFrame:
-    """Accepted ratings with movie attributes and dimension keys, without the row id.
+    """Accepted ratings with movie attributes and dimension keys, without the row id; file positions stay if given.
 
     The movie side is one row per staged movie; the join lets adaptive
     execution broadcast it when small and split a hot movie's partition when not.
@@ -238,16 +238,23 @@ def fact_rows(staged_ratings: DataFrame, staged_movies: DataFrame) -> DataFrame:
         F.col("tmdb_id").alias("release_date_id"),
         F.col("rating").alias("rating_value"),
         "run_time", "high_budget", "prod_company", "prod_country",
+        *[c for c in joined.columns if c in POSITION],
     )
 
 
 def fact_rejects(parsed: DataFrame, common: DataFrame, staged_movies: DataFrame) -> DataFrame:
-    """Parsed ratings that do not enter the fact, with the first reason that applies."""
+    """Parsed ratings that do not enter the fact, with the first reason that applies.
+
+    Ratings without a movie id match nothing. They skip the joins, which would send all of them to one task.
+    """
+    columns = schemas.STORED_REJECTS.fieldNames()
+    nameless = parsed.where(F.col("tmdb_id").isNull()).withColumn("reason", F.lit("no_movie")).select(*columns)
+    parsed = parsed.where(F.col("tmdb_id").isNotNull())
     c = common.select("tmdb_id", F.lit(True).alias("__common"))
     m = staged_movies.select("tmdb_id", F.lit(True).alias("__staged"))
     flagged = parsed.join(c, "tmdb_id", "left").join(m, "tmdb_id", "left")
     reason = (
-        F.when(F.col("tmdb_id").isNull() | F.col("__common").isNull(), "no_movie")
+        F.when(F.col("__common").isNull(), "no_movie")
         .when(F.col("__staged").isNull(), "bad_movie")
         .when(F.col("user_id").isNull(), "no_user")
         .when(F.col("rating").isNull(), "no_rating")
@@ -255,7 +262,8 @@ def fact_rejects(parsed: DataFrame, common: DataFrame, staged_movies: DataFrame)
     return (
         flagged.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select(*schemas.STORED_REJECTS.fieldNames())
+        .select(*columns)
+        .unionByName(nameless)
     )
 
 
@@ -329,7 +337,7 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return with_sequence_ids(self.fact_rows, "id")
+        return with_file_ids(fact_rows(with_file_position(self.staged.stored_ratings), self.staged.movies))
 
     @cached_property
     def rejects(self) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from reelstar import schemas
 from reelstar.functions import derive, parse
-from reelstar.operators.ids import with_sequence_ids
+from reelstar.operators.ids import chosen_first, with_file_ids, with_file_position, with_sequence_ids
 from reelstar.plans import approx, browse, catalogue, credits, ingest, movies, staging, star
 from reelstar.sources import (
     read_docs_json_array,
     read_docs_jsonl,
     read_staged_movies_csv,
+    write_and_read,
     write_docs_jsonl,
     write_staged_movies_csv,
 )
@@ -186,6 +187,17 @@ def test_sequence_ids_are_dense_and_ordered(spark):
     assert sorted(r.id for r in plain) == list(range(1, 1001))
 
 
+@pytest.mark.parametrize("in_order", [True, False])
+def test_file_ids_are_dense(spark, scratch, in_order):
+    rows = spark.range(0, 1000, 1, 7).select(F.col("id").alias("v"))
+    chosen = F.col("v") % 3 != 0
+    stored = write_and_read(chosen_first(rows, chosen) if in_order else rows, f"{scratch}/rows")
+    out = with_file_ids(with_file_position(stored).where(chosen)).collect()
+    assert sorted(r.id for r in out) == list(range(1, len(out) + 1))
+    assert sorted(r.v for r in out) == [v for v in range(1000) if v % 3]
+    assert with_file_ids(with_file_position(stored).where("v < 0")).count() == 0
+
+
 def test_person_dimension_and_bridge(spark):
     people = spark.createDataFrame(
         [(1, "A", "F", "x"), (1, "A", "F", "y"), (2, "A", "M", "z"), (2, "B", "M", "w")],
