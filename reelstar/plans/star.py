@@ -212,7 +212,8 @@ def bridge_crew(crew: DataFrame, dim_crew: DataFrame) -> DataFrame:
     return with_sequence_ids(keyed_crew(crew, dim_crew), "id")
 
 
-def _movie_attributes(staged_movies: DataFrame) -> DataFrame:
+def movie_attributes(staged_movies: DataFrame) -> DataFrame:
+    """What the fact holds of each staged movie."""
     return staged_movies.select(
         "tmdb_id",
         F.col("runtime").try_cast("int").alias("run_time"),
@@ -229,7 +230,7 @@ def fact_rows(staged_ratings: DataFrame, staged_movies: DataFrame) -> DataFrame:
     execution broadcast it when small and split a hot movie's partition when not.
     """
     ok = staged_ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
-    joined = ok.join(_movie_attributes(staged_movies), "tmdb_id", "inner")
+    joined = ok.join(movie_attributes(staged_movies), "tmdb_id", "inner")
     return joined.select(
         "user_id",
         F.col("tmdb_id").alias("movie_id"),

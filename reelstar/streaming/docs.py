@@ -10,7 +10,7 @@ from reelstar.operators.ids import with_sequence_ids
 from reelstar.plans import ingest
 from reelstar.plans.staging import stage_ratings
 from reelstar.plans.star import FACT_REJECTS_TABLE, WrittenStar, fact_rejects, fact_rows
-from reelstar.sources import read_table, write_batch
+from reelstar.sources import BATCH, read_table, write_batch
 from reelstar.streaming.sinks import BatchTable, batch_sink, run_to_end
 
 
@@ -59,7 +59,7 @@ def append_fact_writer(spark: SparkSession, source: str, star_folder: str, check
     ``star_folder`` is the output folder of the load, whose staged movies and
     common movie ids are used. The loaded fact is batch 0; micro-batch
     ``epoch`` writes batch ``epoch + 1`` with ids from
-    ``(epoch + 1) * 2^40 + 1``, above the loaded ones. Staged ratings and
+    ``(epoch + 1) * 2^40 + 1``, above the loaded ones. Parsed lines, staged ratings and
     rejects get the same batch. A replayed batch overwrites its
     own folders only, so a restart never duplicates rows.
     """
@@ -68,7 +68,9 @@ def append_fact_writer(spark: SparkSession, source: str, star_folder: str, check
 
     def write(batch: DataFrame, epoch: int) -> None:
         part = epoch + 1
-        parsed = ingest.parse_rating_lines(batch)
+        write_batch(ingest.parsed_lines(batch), f"{star_folder}/staged/parsed_lines", part)
+        lines = read_table(spark, f"{star_folder}/staged/parsed_lines/{BATCH}={part}", schemas.STAGED["parsed_lines"])
+        parsed = lines.select(*ingest.PARSED_COLUMNS)
         staged = stage_ratings(parsed, common)
         rows = fact_rows(staged, movies)
         numbered = with_sequence_ids(rows, "id").withColumn(
