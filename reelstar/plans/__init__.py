@@ -16,6 +16,8 @@ text         genres predicted from overview text
 similarity   movies with similar keyword sets (MinHash banding)
 graph        connected components and PageRank of the collaboration graph
 deliveries   later deliveries added to a loaded warehouse
+corrections  corrected and withdrawn movie records in a loaded warehouse
+fair_ratings movie ratings corrected for harsh and generous raters
 erasure      users erased from the documents and a warehouse
 reports      best movies and yearly trends by genre, ratings by crew job
 search       full-text search of movies in a stored index
