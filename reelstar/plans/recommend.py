@@ -8,12 +8,11 @@ the training pairs, so it is never chosen by looking at the test pairs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.operators.factors import best_new_items
 from reelstar.plans.catalogue import latest_ratings
 from reelstar.sources import RawInputs
 
@@ -37,24 +36,10 @@ def recommend_movies(lens_ratings: DataFrame, lens_movies: DataFrame, k: int = T
 
 
 def new_movies(model: ALSModel, current: DataFrame, k: int) -> DataFrame:
-    """Each user's k best movies of ``model`` outside ``current``.
-
-    A user with n ratings needs their k + n best movies at most, so users are
-    served in classes of similar n: most get short lists, and nobody's list
-    runs out because rated movies fill it.
-    """
-    rated = current.groupBy("userId").agg(F.count("*").alias("n"))
-    most = rated.agg(F.max("n")).first()[0] or 0
-    found, low, high = [], 0, 16
-    while low < max(most, 1):
-        users = rated.where((F.col("n") > low) & (F.col("n") <= high)).select("userId")
-        found.append(model.recommendForUserSubset(users, k + min(high, most)))
-        low, high = high, high * 8
-    scored = reduce(DataFrame.unionByName, found).select("userId", F.inline("recommendations"))
-    fresh = scored.join(current, ["userId", "movieId"], "left_anti")
-    best = Window.partitionBy("userId").orderBy(F.col("rating").desc(), "movieId")
-    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        F.col("userId").cast("int"), "rank", F.col("movieId").cast("bigint"), F.col("rating").cast("double").alias("score"))
+    """Each user's k best movies of ``model`` outside ``current``."""
+    rated = current.groupBy(F.col("userId").cast("int").alias("id")).agg(F.collect_set(F.col("movieId").cast("int")).alias("known"))
+    best = best_new_items(model.userFactors.join(rated, "id"), model.itemFactors, k)
+    return best.select(F.col("user").cast("int").alias("userId"), "rank", F.col("item").alias("movieId"), "score")
 
 
 def held_out(pairs: DataFrame) -> Column:
