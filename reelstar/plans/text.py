@@ -3,7 +3,9 @@
 Overviews become TF-IDF vectors (tokenize, drop stop words, hash terms); one
 logistic model per genre decides whether the genre applies (binary
 relevance), trained on a fixed share of the staged movies chosen by a hash of
-the movie id. Every movie gets its predicted genres and its split, so the
+the movie id. Hashed terms that tell no training movie from another are left out
+first: their weights would be zero, yet every step of every model would send
+them to the driver. Every movie gets its predicted genres and its split, so the
 held-out share measures quality.
 """
 
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +37,22 @@ def overview_features(movies: DataFrame) -> DataFrame:
     return pipe.fit(text).transform(text).drop("__text", "__tokens", "__terms", "__tf")
 
 
+def varying_features(feats: DataFrame) -> DataFrame:
+    """Keep the features that differ among the training movies; all of them if none does."""
+    train = feats.where(F.col("split") == "train")
+    if not train.limit(1).count():
+        return feats
+    model = VarianceThresholdSelector(featuresCol="features", outputCol="__varying", varianceThreshold=0.0).fit(train)
+    if not model.selectedFeatures:
+        return feats
+    return model.transform(feats).drop("features").withColumnRenamed("__varying", "features")
+
+
 def genre_from_overview(staged_movies: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per staged movie: its split, actual genres and the genres predicted from its overview."""
     is_test = F.pmod(F.xxhash64("tmdb_id"), F.lit(TEST_SHARE_MOD)) == 0
     base = staged_movies.select("tmdb_id", "overview", F.coalesce("genres", F.array().cast("array<string>")).alias("genres"))
-    feats = overview_features(base).withColumn("split", F.when(is_test, "test").otherwise("train")).cache()
+    feats = varying_features(overview_features(base).withColumn("split", F.when(is_test, "test").otherwise("train"))).cache()
     train = feats.where(F.col("split") == "train")
     labels = sorted(r.g for r in train.select(F.explode("genres").alias("g")).where("g is not null").distinct().collect())
     hits = []
