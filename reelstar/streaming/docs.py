@@ -15,11 +15,16 @@ from reelstar.streaming.sinks import BatchTable, batch_sink, run_to_end
 
 
 def read_doc_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Rating documents arriving as Parquet files in ``source``, with the declared schema."""
+    """Rating documents arriving as Parquet files in ``source``, with the declared schema.
+
+    One task reads a file of a single row group, however large. Parsing its
+    lines is the long step, so the documents are dealt to all cores first.
+    """
     return (
         spark.readStream.schema(schemas.RATING_DOCS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
+        .repartition(spark.sparkContext.defaultParallelism)
     )
 
 
