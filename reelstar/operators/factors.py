@@ -79,6 +79,14 @@ def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, at[found]
 
 
+def pair_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Inner products of rows, added up in single precision as the model's own scores are, so that they don't depend on the block."""
+    total = np.zeros(len(users), np.float32)
+    for of_user, of_item in zip(users.T, items.T):
+        total += of_user * of_item
+    return total.astype(np.float64)
+
+
 def block_best(users: np.ndarray, owner: np.ndarray, known: np.ndarray, first: tuple[np.ndarray, np.ndarray], ids: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of users, places of items and scores: per user the k best unknown items of a block, without those that k items of ``first`` beat.
 
@@ -105,11 +113,11 @@ def block_best(users: np.ndarray, owner: np.ndarray, known: np.ndarray, first: t
         user, item = part[good // len(long)], long[good % len(long)]
         new = ~np.isin(user * len(ids) + item, taken, assume_unique=True)
         user, item = user[new], item[new]
-        exact = np.einsum("ij,ij->i", users[user].astype(np.float64), items[item].astype(np.float64))
-        best = np.lexsort((ids[item], -exact, user))
-        user, item, exact = user[best], item[best], exact[best]
+        score = pair_scores(users[user], items[item])
+        best = np.lexsort((ids[item], -score, user))
+        user, item, score = user[best], item[best], score[best]
         rank = np.arange(len(user)) - np.searchsorted(user, user)
-        chosen.append((user[rank < k], item[rank < k], exact[rank < k]))
+        chosen.append((user[rank < k], item[rank < k], score[rank < k]))
     if not chosen:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     return tuple(np.concatenate(column) for column in zip(*chosen))

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reelstar.operators.factors import block_best
+from reelstar.operators.factors import block_best, pair_scores
 
 
 def test_block_best_equals_all_products():
@@ -20,9 +20,10 @@ def test_block_best_equals_all_products():
             found.setdefault(int(u), []).append((-s, int(i)))
         if block is not longest:
             assert len(user) < 700 * 4  # items that can't be among the best are left out
-    scores = np.einsum("ui,vi->uv", users.astype(np.float64), items.astype(np.float64))
+    scores = pair_scores(np.repeat(users, 3000, axis=0), np.tile(items, (700, 1))).reshape(700, 3000)
+    assert np.allclose(scores, users.astype(np.float64) @ items.T.astype(np.float64), atol=1e-4)
     scores[owner, place] = -np.inf
     for u in range(700):
         best = np.lexsort((ids, -scores[u]))[:4]
         got = sorted(found[u])[:4]
-        assert [i for _, i in got] == ids[best].tolist() or np.allclose([-s for s, _ in got], scores[u][best], atol=1e-12)
+        assert got == [(-scores[u, i], ids[i]) for i in best]
